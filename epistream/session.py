@@ -31,11 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder is created and registered on the context.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None
-        )
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
         root = tempfile.mkdtemp(prefix="epistream-ckpt-")
     sc.setCheckpointDir(root)
