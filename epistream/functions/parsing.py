@@ -11,18 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A count token, after trimming spaces: optional sign, digits, optional
-# fractional part (dropped, so "1.9" reads as 1).
-COUNT_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+# A count token: optional spaces, optional sign, digits, optional fractional
+# part (dropped, so "1.9" reads as 1), optional spaces. Group 1 is the
+# integer part.
+COUNT_TOKEN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
+# Patterns end in \z (end of input) rather than $, which in Java would also
+# accept a trailing line break.
 # ISO-8601 date or date-time: 'T' or a space between date and time, optional
 # seconds fraction, optional 'Z' or +hh:mm offset.
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -41,9 +44,9 @@ def lenient_count(token: Column) -> Column:
     Spaces around the token are ignored, a fractional part is truncated and
     values beyond 64 bits give NULL.
     """
-    trimmed = F.trim(token)
-    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
-    return F.when(trimmed.rlike(COUNT_TOKEN), whole.try_cast("bigint"))
+    # One regular expression per token: a token that does not match yields
+    # the empty string, which casts to NULL.
+    return F.regexp_extract(token, COUNT_TOKEN, 1).try_cast("bigint")
 
 
 def iso_timestamp(token: Column) -> Column:

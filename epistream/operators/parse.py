@@ -23,38 +23,31 @@ def _field(tokens: Column, position: int, kind: str) -> Column:
     return token
 
 
-def feed_fields(text: Column) -> list[Column]:
-    """The 16 typed feed fields of a decoded message, by position.
-
-    Missing tokens give NULL, extra tokens are ignored; text fields keep the
-    token exactly.
-    """
-    tokens = _tokens(text)
-    return [_field(tokens, i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)]
-
-
 def parse_feed(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode and split every raw message into the 16 typed feed fields.
 
     One output row per input row; nothing is rejected. ``value`` may be bytes
     or text (invalid UTF-8 becomes U+FFFD). Columns named in ``keep`` (the log
     position by default) are carried through. Works on batch and streaming
-    input alike: it is a single projection.
+    input alike: it is two narrow projections, fused by code generation.
     """
-    text = decode_utf8(F.col(value))
-    carried = [F.col(c) for c in keep if c in raw.columns]
-    return raw.select(*carried, *feed_fields(text))
+    carried = [c for c in keep if c in raw.columns]
+    # Split once into an array, then pick the fields from it. Catalyst keeps
+    # the two projections apart because the split is referenced 16 times.
+    tokens = raw.select(*carried, _tokens(decode_utf8(F.col(value))).alias("_tokens"))
+    return tokens.select(
+        *carried,
+        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)],
+    )
 
 
-def quarantine_reason(value: Column) -> Column:
+def _reason(value: Column, tokens: Column) -> Column:
     """The first failing check of a raw message, or NULL when it is clean.
 
     Checks, in order: null_value, not_utf8, field_count (not exactly 16
     tokens), bad_count (a count token that parses to NULL), bad_time (the
     time token parses to NULL), no_code (code empty after trimming spaces).
     """
-    text = decode_utf8(value)
-    tokens = _tokens(text)
     count_positions = [i for i, (_, kind) in enumerate(S.FEED_FIELDS) if kind == S.COUNT]
     time_position = next(i for i, (_, kind) in enumerate(S.FEED_FIELDS) if kind == S.TIME)
     code_position = S.FEED_COLUMNS.index("country_code")
@@ -72,8 +65,16 @@ def quarantine_reason(value: Column) -> Column:
 
 
 def with_quarantine_reason(raw: DataFrame, value: str = "value") -> DataFrame:
-    """The raw log with a ``reason`` column (NULL for clean messages)."""
-    return raw.withColumn("reason", quarantine_reason(F.col(value)))
+    """The raw log with a ``reason`` column (NULL for clean messages).
+
+    Checks, in order: null_value, not_utf8, field_count (not exactly 16
+    tokens), bad_count (a count token that parses to NULL), bad_time (the
+    time token parses to NULL), no_code (code empty after trimming spaces).
+    """
+    split = raw.select("*", _tokens(decode_utf8(F.col(value))).alias("_tokens"))
+    return split.select(
+        *raw.columns, _reason(F.col(value), F.col("_tokens")).alias("reason")
+    )
 
 
 def quarantined(raw: DataFrame, value: str = "value") -> DataFrame:

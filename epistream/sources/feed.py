@@ -26,13 +26,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """An input table folder read as a stream of new Parquet files."""
-    reader = spark.readStream.schema(_SCHEMAS[name])
+    """An input table read as a stream of Parquet files.
+
+    ``path`` is a folder that receives new files (the usual case) or a single
+    file, which is streamed through a filter on its parent folder. Files are
+    taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
+    """
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, base = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", base).parquet(parent)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table of a tables folder, read as a stream."""
+    return read_table_stream(spark, table_path(tables_dir, name), name, max_files_per_trigger)
 
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
