@@ -9,14 +9,14 @@ columns each query does not need all the way down to the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epistream.functions.codec import encode_message
 from epistream.operators import aggregates as A
 from epistream.operators import enrich as E
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
-from epistream.session import ensure_utc
+from epistream.session import ensure_utc, fresh_folder
+from epistream.sources import landing as LD
 from epistream.schemas import TOPIC_WEEKLY
 from epistream.sources.feed import read_table
 
@@ -46,10 +46,16 @@ def continent_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.continent_lookup(parse_feed(spark, tables_dir))
 
 
-def land_feed_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rated feed with its UTC event date, as landed by date."""
+def land_feed_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the rated feed partitioned by event date, then read the table back.
+
+    The table is written to a fresh folder under the checkpoint root.
+    """
     rated = rated_feed(spark, tables_dir)
-    return rated.withColumn("event_date", F.to_date("extracted_timestamp"))
+    path = fresh_folder(spark, "feed-by-date")
+    LD.land_feed_by_date(rated, path)
+    schema = LD.with_event_date(rated).schema
+    return LD.read_feed_by_date(spark, path, schema).select(*schema.fieldNames())
 
 
 def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,3 +227,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY extracted_timestamp
         country_name NULLS LAST) AS rank
       FROM positive WHERE extracted_timestamp IS NOT NULL)
 WHERE rank <= 3"""
+
+LAND_FEED_BY_DATE_SQL = f"""{_PREFIX}
+SELECT *, CAST(extracted_timestamp AS DATE) AS event_date FROM rated"""

@@ -69,3 +69,13 @@ def assert_same_rows(df, sql: str, tables_dir: str, ordered: bool = False) -> in
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
     return len(got)
+
+
+def assert_same_frames(got, want) -> int:
+    """Assert two DataFrames hold the same rows, doubles compared with tolerance."""
+    got_rows = sorted((tuple(_norm(x) for x in r) for r in got.select(want.columns).collect()), key=_key)
+    want_rows = sorted((tuple(_norm(x) for x in r) for r in want.collect()), key=_key)
+    assert len(got_rows) == len(want_rows), (len(got_rows), len(want_rows))
+    bad = [(g, w) for g, w in zip(got_rows, want_rows) if not _close(g, w)]
+    assert not bad, bad[:5]
+    return len(got_rows)
