@@ -20,12 +20,18 @@ COUNT_TOKEN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 # accept a trailing line break.
 # ISO-8601 date or date-time: 'T' or a space between date and time, optional
 # seconds fraction, optional 'Z' or +hh:mm offset.
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DATE_TIME = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ISO_DATE_TIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
+DIGITS = "0123456789"
+# The shape of the common time token once every digit is masked as '#'.
+CANONICAL_TIME_SHAPE = "####-##-##T##:##:##Z"
+
+
+def _digit_mask(token: Column) -> Column:
+    return F.translate(token, DIGITS, "#" * len(DIGITS))
 
 
 def decode_utf8(value: Column) -> Column:
@@ -44,9 +50,13 @@ def lenient_count(token: Column) -> Column:
     Spaces around the token are ignored, a fractional part is truncated and
     values beyond 64 bits give NULL.
     """
-    # One regular expression per token: a token that does not match yields
-    # the empty string, which casts to NULL.
-    return F.regexp_extract(token, COUNT_TOKEN, 1).try_cast("bigint")
+    # Fast path: a token of digits only casts directly (an empty token casts
+    # to NULL). Anything else goes through one regular expression; a token
+    # that does not match yields the empty string, which casts to NULL.
+    digits_only = F.translate(token, DIGITS, "") == ""
+    return F.when(digits_only, token.try_cast("bigint")).otherwise(
+        F.regexp_extract(token, COUNT_TOKEN, 1).try_cast("bigint")
+    )
 
 
 def iso_timestamp(token: Column) -> Column:
@@ -56,12 +66,22 @@ def iso_timestamp(token: Column) -> Column:
     The zone is made explicit before casting so the result does not depend on
     the session time zone.
     """
+    # Fast path: the canonical 'yyyy-MM-ddTHH:mm:ssZ' shape, checked exactly
+    # by masking digits, casts directly. Other tokens are validated by one
+    # regular expression, then given an explicit zone: midnight for a date
+    # alone, 'Z' when no offset is written.
+    canonical = _digit_mask(token) == CANONICAL_TIME_SHAPE
+    offset_sign = F.substring(token, -6, 1)
+    has_zone = token.endswith("Z") | (
+        offset_sign.isin("+", "-") & (F.substring(token, -3, 1) == ":") & (F.length(token) > 16)
+    )
     with_zone = (
-        F.when(token.rlike(DATE_ONLY), F.concat(token, F.lit("T00:00:00Z")))
-        .when(token.rlike(DATE_TIME) & ~token.rlike(HAS_ZONE), F.concat(token, F.lit("Z")))
-        .when(token.rlike(DATE_TIME), token)
+        F.when(F.length(token) == 10, F.concat(token, F.lit("T00:00:00Z")))
+        .when(has_zone, token)
+        .otherwise(F.concat(token, F.lit("Z")))
     )
-    return with_zone.try_cast("timestamp")
+    general = F.when(token.rlike(ISO_DATE_TIME), with_zone.try_cast("timestamp"))
+    return F.when(canonical, token.try_cast("timestamp")).otherwise(general)
 
 
 def utc_text_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epistream.operators import totals as TT
 from epistream.session import ensure_utc
 from epistream.sources import snapshots as SN
-from epistream.sources.feed import read_table
+from epistream.sources.feed import read_table, spread_narrow_scan
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +43,7 @@ def country_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "snapshot_docs")
+    return spread_narrow_scan(read_table(spark, tables_dir, "snapshot_docs"))
 
 
 def flatten_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

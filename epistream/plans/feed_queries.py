@@ -18,12 +18,12 @@ from epistream.operators import ranking as R
 from epistream.session import ensure_utc, fresh_folder
 from epistream.sources import landing as LD
 from epistream.schemas import TOPIC_WEEKLY
-from epistream.sources.feed import read_table
+from epistream.sources.feed import read_table, spread_narrow_scan
 
 
 def feed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "feed_log")
+    return spread_narrow_scan(read_table(spark, tables_dir, "feed_log"))
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

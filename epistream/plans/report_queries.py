@@ -17,12 +17,12 @@ from epistream.operators import report as RP
 from epistream.session import ensure_utc, fresh_folder
 from epistream.sources import results as RS
 from epistream.sources import tables as TB
-from epistream.sources.feed import read_table
+from epistream.sources.feed import read_table, spread_narrow_scan
 
 
 def result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "result_log")
+    return spread_narrow_scan(read_table(spark, tables_dir, "result_log"))
 
 
 def land_global_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    Parsing the feed is CPU-bound (regular expressions per token). A large
+    table already arrives in many splits and is returned unchanged; a table
+    stored as a few large row groups would otherwise be parsed by a handful
+    of tasks, so its raw rows are redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
