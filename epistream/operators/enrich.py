@@ -22,27 +22,29 @@ def with_rates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def continent_map(codes: Mapping[str, Sequence[str]] | None = None) -> Column:
-    """The continent dictionary as a literal map from code to continent."""
+def _checked(codes: Mapping[str, Sequence[str]] | None) -> Mapping[str, Sequence[str]]:
     codes = S.CONTINENT_CODES if codes is None else codes
-    pairs: list[Column] = []
     seen: set[str] = set()
-    for continent, members in codes.items():
+    for members in codes.values():
         for code in members:
             if code in seen:
                 raise ValueError(f"country code {code!r} is listed under two continents")
             seen.add(code)
-            pairs += [F.lit(code), F.lit(continent)]
-    return F.create_map(*pairs)
+    return codes
 
 
 def continent_of(code: Column, codes: Mapping[str, Sequence[str]] | None = None) -> Column:
     """Continent of an exact country code, or 'Other' (NULL included).
 
-    The dictionary is a literal map, so the lookup is a projection evaluated
-    in generated code: no join, no shuffle, and it works on streams.
+    Each continent's codes form a literal set (Spark evaluates a long IN
+    list as a hash-set lookup), so the lookup is a projection evaluated in
+    generated code: no join, no shuffle, and it works on streams.
     """
-    return F.coalesce(F.try_element_at(continent_map(codes), code), F.lit(S.OTHER_CONTINENT))
+    out = None
+    for continent, members in _checked(codes).items():
+        test = code.isin(*members)
+        out = F.when(test, F.lit(continent)) if out is None else out.when(test, F.lit(continent))
+    return out.otherwise(F.lit(S.OTHER_CONTINENT))
 
 
 def with_continent(df: DataFrame, code: str = "country_code",

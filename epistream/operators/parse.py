@@ -29,51 +29,63 @@ def parse_feed(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("m
     One output row per input row; nothing is rejected. ``value`` may be bytes
     or text (invalid UTF-8 becomes U+FFFD). Columns named in ``keep`` (the log
     position by default) are carried through. Works on batch and streaming
-    input alike: it is two narrow projections, fused by code generation.
+    input alike: it is a narrow projection and a one-row generator.
     """
     carried = [c for c in keep if c in raw.columns]
-    # Split once into an array, then pick the fields from it. Catalyst keeps
-    # the two projections apart because the split is referenced 16 times.
+    # Split once into an array, then pick the fields from it. The fields
+    # come out of a one-row generator (inline of a one-element array): a
+    # later filter on a parsed field, such as "has an event time", cannot be
+    # pushed beneath it and re-run the split inside the filter. Filters on
+    # carried log columns still reach the scan.
     tokens = raw.select(*carried, _tokens(decode_utf8(F.col(value))).alias("_tokens"))
-    return tokens.select(
-        *carried,
-        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)],
+    fields = F.struct(
+        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)]
     )
+    return tokens.select(*carried, F.inline(F.array(fields)))
 
 
-def _reason(value: Column, tokens: Column) -> Column:
+def _reason(value: Column, n_tokens: Column, parsed: dict[str, Column]) -> Column:
     """The first failing check of a raw message, or NULL when it is clean.
 
     Checks, in order: null_value, not_utf8, field_count (not exactly 16
     tokens), bad_count (a count token that parses to NULL), bad_time (the
     time token parses to NULL), no_code (code empty after trimming spaces).
+    The checks read the parsed fields: once there are exactly 16 tokens a
+    NULL count or time can only come from a token that does not parse.
     """
-    count_positions = [i for i, (_, kind) in enumerate(S.FEED_FIELDS) if kind == S.COUNT]
-    time_position = next(i for i, (_, kind) in enumerate(S.FEED_FIELDS) if kind == S.TIME)
-    code_position = S.FEED_COLUMNS.index("country_code")
     bad_count = F.lit(False)
-    for i in count_positions:
-        bad_count = bad_count | lenient_count(F.get(tokens, i)).isNull()
+    for name, kind in S.FEED_FIELDS:
+        if kind == S.COUNT:
+            bad_count = bad_count | parsed[name].isNull()
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~is_utf8(value), F.lit("not_utf8"))
-        .when(F.size(tokens) != len(S.FEED_FIELDS), F.lit("field_count"))
+        .when(n_tokens != len(S.FEED_FIELDS), F.lit("field_count"))
         .when(bad_count, F.lit("bad_count"))
-        .when(iso_timestamp(F.get(tokens, time_position)).isNull(), F.lit("bad_time"))
-        .when(F.trim(F.get(tokens, code_position)) == "", F.lit("no_code"))
+        .when(parsed["extracted_timestamp"].isNull(), F.lit("bad_time"))
+        .when(F.trim(parsed["country_code"]) == "", F.lit("no_code"))
     )
 
 
 def with_quarantine_reason(raw: DataFrame, value: str = "value") -> DataFrame:
     """The raw log with a ``reason`` column (NULL for clean messages).
 
-    Checks, in order: null_value, not_utf8, field_count (not exactly 16
-    tokens), bad_count (a count token that parses to NULL), bad_time (the
-    time token parses to NULL), no_code (code empty after trimming spaces).
+    The message is split and parsed exactly as ``parse_feed`` does, then the
+    checks run over the parsed fields. The parsed fields come out of a
+    one-row generator (``inline``): a later filter on ``reason`` cannot be
+    pushed beneath it, so the split and the parse run once per message
+    instead of being inlined into the filter once per referenced field.
     """
     split = raw.select("*", _tokens(decode_utf8(F.col(value))).alias("_tokens"))
-    return split.select(
-        *raw.columns, _reason(F.col(value), F.col("_tokens")).alias("reason")
+    fields = F.struct(
+        F.size("_tokens").alias("_n_tokens"),
+        *[_field(F.col("_tokens"), i, kind).alias(f"_p_{name}")
+          for i, (name, kind) in enumerate(S.FEED_FIELDS)],
+    )
+    parsed_rows = split.select(*raw.columns, F.inline(F.array(fields)))
+    parsed = {name: F.col(f"_p_{name}") for name in S.FEED_COLUMNS}
+    return parsed_rows.select(
+        *raw.columns, _reason(F.col(value), F.col("_n_tokens"), parsed).alias("reason")
     )
 
 
