@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epistream import schemas as S
 from epistream.functions.rates import spread_growth
-from epistream.operators.enrich import with_continent
+from epistream.operators.enrich import area_continent_of, with_continent
 
 WEEK = "7 days"
 MONTH = "30 days"
@@ -68,16 +68,23 @@ def _bounds() -> list[Column]:
 
 
 def continent_weekly(rated: DataFrame, window: str = WEEK, start_offset: str | None = None,
-                     dedup: bool = False) -> DataFrame:
+                     dedup: bool = False, by_area_prefix: bool = False) -> DataFrame:
     """New cases, deaths and recoveries per continent and week, with mean rates.
 
     Every timed message counts (repeats included) unless ``dedup`` keeps only
     the latest delivery of each (code, time). Means are unweighted means of
-    the row rates.
+    the row rates. With ``by_area_prefix`` an area code counts toward the
+    continent of its two-letter country prefix instead of needing an exact
+    country code.
     """
     source = drop_repeated_messages(rated) if dedup else rated
+    timed = _timed(source)
+    if by_area_prefix:
+        located = timed.withColumn("continent", area_continent_of(F.col("country_code")))
+    else:
+        located = with_continent(timed)
     agg = (
-        with_continent(_timed(source))
+        located
         .groupBy("continent", _window(window, start_offset))
         .agg(
             F.try_sum("country_new_confirmed").alias("continent_new_cases"),

@@ -47,6 +47,24 @@ def continent_of(code: Column, codes: Mapping[str, Sequence[str]] | None = None)
     return out.otherwise(F.lit(S.OTHER_CONTINENT))
 
 
+# An area code: a two-letter country prefix, alone or followed by '-' and
+# the area's own digits (ISO 3166-2 style).
+AREA_CODE = r"^([A-Za-z]{2})(-.*)?\z"
+
+
+def area_country(code: Column) -> Column:
+    """The upper-case two-letter country of an area code, or '' if it has none.
+
+    Spaces around the code are ignored: ' br-00001234' belongs to BR.
+    """
+    return F.upper(F.regexp_extract(F.trim(code), AREA_CODE, 1))
+
+
+def area_continent_of(code: Column, codes: Mapping[str, Sequence[str]] | None = None) -> Column:
+    """Continent of the country an area code belongs to, or 'Other'."""
+    return continent_of(area_country(code), codes)
+
+
 def with_continent(df: DataFrame, code: str = "country_code",
                    codes: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Add a ``continent`` column looked up from ``code``."""

@@ -74,6 +74,11 @@ def continent_weekly_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.continent_weekly(rated_feed(spark, tables_dir), dedup=True)
 
 
+def area_continent_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly continent metrics with area codes counted toward their country's continent."""
+    return A.continent_weekly(rated_feed(spark, tables_dir), by_area_prefix=True)
+
+
 def country_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.country_weekly(rated_feed(spark, tables_dir))
 

@@ -116,7 +116,7 @@ SELECT DISTINCT global_new_confirmed, global_new_deaths, global_new_recovered,
 FROM parsed"""
 
 
-def _continent_weekly(source: str) -> str:
+def _continent_weekly(source: str, code: str = "r.country_code") -> str:
     return f"""
 SELECT coalesce(c.continent, 'Other') AS continent,
   CAST(SUM(r.country_new_confirmed) AS BIGINT) AS continent_new_cases,
@@ -127,13 +127,16 @@ SELECT coalesce(c.continent, 'Other') AS continent,
   time_bucket(INTERVAL '7 days', r.extracted_timestamp, TIMESTAMP '1970-01-01') AS window_start,
   time_bucket(INTERVAL '7 days', r.extracted_timestamp, TIMESTAMP '1970-01-01')
     + INTERVAL '7 days' AS window_end
-FROM {source} r LEFT JOIN continents c ON r.country_code = c.code
+FROM {source} r LEFT JOIN continents c ON {code} = c.code
 WHERE r.extracted_timestamp IS NOT NULL
 GROUP BY 1, 7, 8"""
 
 
 CONTINENT_WEEKLY_SQL = f"{_PREFIX}{_continent_weekly('rated')}"
 
+AREA_CONTINENT_WEEKLY_SQL = _PREFIX + _continent_weekly(
+    "rated", "upper(regexp_extract(trim(r.country_code, ' '), '^([A-Za-z]{2})(-.*)?$', 1))")
+
 CONTINENT_WEEKLY_DEDUP_SQL = f"""{_PREFIX},
 latest AS (
   SELECT * FROM rated

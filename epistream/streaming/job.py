@@ -31,6 +31,7 @@ from epistream.operators import aggregates as A
 from epistream.operators import enrich as E
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
+from epistream.sources.landing import with_event_date
 
 WEEK_DELAY = "7 days"
 MONTH_DELAY = "30 days"
@@ -79,9 +80,13 @@ RESULT_STREAMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def result_streams(raw: DataFrame) -> dict[str, DataFrame]:
-    """The five result streams, each encoded as JSON messages (``value``)."""
-    rated = rated_stream(raw)
+def result_streams(raw: DataFrame, rated: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five result streams, each encoded as JSON messages (``value``).
+
+    Pass ``rated`` (an already parsed and rated stream, such as the landed
+    feed) to skip parsing the raw messages.
+    """
+    rated = rated_stream(raw) if rated is None else rated
     return {topic: encode_result(build(rated), topic) for topic, build in RESULT_STREAMS.items()}
 
 
@@ -100,18 +105,20 @@ class Trigger:
         return writer
 
 
-def start_case_stream_job(raw: DataFrame, sink, checkpoint_root: str,
+def start_case_stream_job(raw: DataFrame | None, sink, checkpoint_root: str,
                           trigger: Trigger | None = None,
                           topics: list[str] | None = None,
-                          output_mode: str = "complete") -> list[StreamingQuery]:
+                          output_mode: str = "complete",
+                          rated: DataFrame | None = None) -> list[StreamingQuery]:
     """Start one streaming query per result topic, each with its own checkpoint.
 
     ``sink`` publishes a stream of ``value`` messages to a topic (see
-    ``epistream.streaming.sinks``). Returns the started queries; wait on them
-    with ``spark.streams.awaitAnyTermination()``.
+    ``epistream.streaming.sinks``). Give either the raw feed stream or an
+    already rated stream (``rated``). Returns the started queries; wait on
+    them with ``spark.streams.awaitAnyTermination()``.
     """
     trigger = trigger or Trigger()
-    streams = result_streams(raw)
+    streams = result_streams(raw, rated)
     queries = []
     for topic in topics or S.RESULT_TOPICS:
         checkpoint = f"{checkpoint_root.rstrip('/')}/{topic}"
@@ -119,6 +126,32 @@ def start_case_stream_job(raw: DataFrame, sink, checkpoint_root: str,
     return queries
 
 
+def start_feed_landing(raw: DataFrame, path: str, checkpoint: str,
+                       trigger: Trigger | None = None) -> StreamingQuery:
+    """Parse and rate the raw feed once and append it, partitioned by event date.
+
+    The five result queries can then stream the landed Parquet files
+    (``landed_feed_stream``) instead of each reading and parsing the raw
+    topic. The file sink commits each micro-batch atomically through its
+    metadata log, so readers and restarts never see a partial batch.
+    """
+    writer = (
+        with_event_date(rated_stream(raw))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("event_date")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return (trigger or Trigger()).apply(writer).start()
+
+
+def landed_feed_stream(spark, path: str, schema) -> DataFrame:
+    """The landed rated feed as a stream, without the partition column."""
+    stream = spark.readStream.schema(schema).parquet(path)
+    return stream.drop("event_date") if "event_date" in stream.columns else stream
+
+
 def run_until_drained(queries: list[StreamingQuery]) -> None:
     """Wait for every query started with an available-now trigger to finish."""
     for query in queries:

@@ -158,3 +158,11 @@ def test_weekly_message_keys_and_null_growth(spark):
     assert list(decoded) == ["Country_code", "Country_name", "window_start", "window_end",
                              "Weekly_New_Cases", "Weekly_New_Deaths", "Weekly_Death_Rate"]
     assert decoded["window_start"] == "2020-01-02 00:00:00"
+
+
+@pytest.mark.parametrize("code,continent", [
+    ("VN-00012345", "Asia"), ("br-00001234", "South America"), (" NA-1 ", "Africa"), ("NA", "Africa"),
+    ("XK-00000001", "Other"), ("BR00001234", "Other"), ("B", "Other"), ("", "Other"), (None, "Other"),
+])
+def test_area_continent_of(spark, code, continent):
+    assert _one_col(spark, [code]).select(E.area_continent_of(F.col("x"))).first()[0] == continent

@@ -154,3 +154,23 @@ def test_per_area_state_equals_batch_running_totals(spark, tmp_path):
     all_rows = spark.createDataFrame([r for b in batches for r in b], DAILY)
     want = TT.running_totals(all_rows, balances)
     assert_same_frames(got, want)
+
+
+def test_landed_feed_drives_the_five_streams(spark, tmp_path):
+    from epistream.sources.landing import with_event_date
+
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, [GOLDEN[:3], GOLDEN[3:]])
+    raw = read_table_stream(spark, source, "feed_log", max_files_per_trigger=1)
+    landed = str(tmp_path / "landed")
+    J.run_until_drained([J.start_feed_landing(raw, landed, str(tmp_path / "ckpt-land"),
+                                              J.Trigger(available_now=True))])
+    schema = with_event_date(_rated(spark, GOLDEN)).schema
+    rated = J.landed_feed_stream(spark, landed, schema)
+    queries = J.start_case_stream_job(None, SK.FolderSink(str(tmp_path / "topics")), str(tmp_path / "ckpt"),
+                                      J.Trigger(available_now=True), rated=rated)
+    J.run_until_drained(queries)
+    want = A.country_weekly(_rated(spark, GOLDEN))
+    messages = SK.read_last_batch(spark, str(tmp_path / "topics"), S.TOPIC_WEEKLY)
+    assert_same_frames(decode_messages(messages, S.TOPIC_WEEKLY, want.schema), want)
+    assert spark.read.parquet(landed).count() == len(GOLDEN)
