@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistream.operators.aggregates import COUNTRY_OBSERVATION
-
 
 def _top_countries_order() -> list[Column]:
     return [
@@ -53,11 +51,27 @@ def positive_cases(country_observations: DataFrame) -> DataFrame:
     return country_observations.where(F.col("country_new_confirmed") > 0)
 
 
+def new_cases_order_key() -> Column:
+    """Sort key, ascending, of "most new cases first": larger count, earlier
+    time, then code, then name, NULLs last in each. Counts here are positive,
+    so negating them cannot overflow."""
+    def nulls_last(c: Column) -> list[Column]:
+        return [c.isNull(), c]
+
+    return F.struct(
+        -F.col("country_new_confirmed"),
+        *nulls_last(F.col("extracted_timestamp")),
+        *nulls_last(F.col("country_code")),
+        *nulls_last(F.col("country_name")),
+    )
+
+
 def top_new_cases(positive: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` observations with most new cases over all dates, ranked 1..k.
 
     No date filter and no dedup of countries. Ties: earlier time (NULL last),
-    then code, then name.
+    then code, then name. The k best rows are taken without a full sort, then
+    numbered by sorting that bounded list.
     """
     top = positive.orderBy(
         F.col("country_new_confirmed").desc_nulls_last(),
@@ -65,15 +79,16 @@ def top_new_cases(positive: DataFrame, k: int = 3) -> DataFrame:
         F.col("country_code").asc_nulls_last(),
         F.col("country_name").asc_nulls_last(),
     ).limit(k)
-    # At most k rows remain, so ranking them in one partition is bounded work.
-    w = Window.orderBy(
-        F.col("country_new_confirmed").desc_nulls_last(),
-        F.col("extracted_timestamp").asc_nulls_last(),
-        F.col("country_code").asc_nulls_last(),
-        F.col("country_name").asc_nulls_last(),
+    entry = F.struct(
+        new_cases_order_key().alias("key"),
+        F.col("country_name").alias("country_name"),
+        F.col("country_new_confirmed").alias("country_new_confirmed"),
     )
-    return top.select(
-        F.row_number().over(w).alias("rank"), "country_name", "country_new_confirmed"
+    packed = top.agg(F.sort_array(F.collect_list(entry)).alias("_top"))
+    return packed.select(F.posexplode("_top").alias("_pos", "_e")).select(
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_e.country_name").alias("country_name"),
+        F.col("_e.country_new_confirmed").alias("country_new_confirmed"),
     )
 
 
@@ -108,9 +123,3 @@ def latest_global(global_observations: DataFrame) -> DataFrame:
         .select("global_new_confirmed", "global_new_deaths", "global_new_recovered",
                 "extracted_timestamp")
     )
-
-
-__all__ = [
-    "COUNTRY_OBSERVATION", "latest_global", "positive_cases", "top_countries",
-    "top_countries_per_window", "top_new_cases", "top_new_cases_per_date",
-]

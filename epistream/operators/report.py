@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistream.functions.text import grouped_count, html_escape, result_time
+from epistream.operators.ranking import new_cases_order_key
 
 TOP_K = 3
 
@@ -43,7 +44,16 @@ def report_html(report_date: Column, new_cases: Column, new_deaths: Column,
     )
 
 
-def _world_rows(global_results: DataFrame) -> DataFrame:
+def _entry() -> Column:
+    # A top-country entry led by its sort key, so sorting entries ranks them.
+    return F.struct(
+        new_cases_order_key().alias("key"),
+        F.col("country_name").alias("country_name"),
+        F.col("country_new_confirmed").alias("new_cases"),
+    )
+
+
+def _world_rows(global_results: DataFrame, entry_type) -> DataFrame:
     return global_results.where(F.col("extracted_timestamp").isNotNull()).select(
         F.col("extracted_timestamp").alias("report_date"),
         F.struct(
@@ -51,16 +61,11 @@ def _world_rows(global_results: DataFrame) -> DataFrame:
             F.col("global_new_deaths").alias("new_deaths"),
             F.col("global_new_recovered").alias("new_recoveries"),
         ).alias("world"),
-        F.lit(None).cast("struct<rank:int,country_name:string,new_cases:bigint>").alias("entry"),
+        F.lit(None).cast(entry_type).alias("entry"),
     )
 
 
-def _entry(rank: Column) -> Column:
-    return F.struct(
-        rank.cast("int").alias("rank"),
-        F.col("country_name").alias("country_name"),
-        F.col("country_new_confirmed").alias("new_cases"),
-    )
+_WORLD_TYPE = "struct<new_cases:bigint,new_deaths:bigint,new_recoveries:bigint>"
 
 
 def _fold(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,16 +101,6 @@ def daily_digest(global_results: DataFrame, country_results: DataFrame, k: int =
     Top countries are the ``k`` positive observations with most new cases over
     all dates (ties: earlier time, code, name), so a country may repeat.
     """
-    world = (
-        _world_rows(global_results)
-        .orderBy(
-            F.col("report_date").desc(),
-            F.col("world.new_cases").desc_nulls_last(),
-            F.col("world.new_deaths").desc_nulls_last(),
-            F.col("world.new_recoveries").desc_nulls_last(),
-        )
-        .limit(1)
-    )
     order = [
         F.col("country_new_confirmed").desc(),
         F.col("extracted_timestamp").asc_nulls_last(),
@@ -113,18 +108,26 @@ def daily_digest(global_results: DataFrame, country_results: DataFrame, k: int =
         F.col("country_name").asc_nulls_last(),
     ]
     top = country_results.where(F.col("country_new_confirmed") > 0).orderBy(*order).limit(k)
-    # At most k rows remain, so numbering them in one partition is bounded.
-    ranked = top.select(
+    entries = top.select(
         F.lit(None).cast("timestamp").alias("report_date"),
-        F.lit(None).cast("struct<new_cases:bigint,new_deaths:bigint,new_recoveries:bigint>").alias("world"),
-        _entry(F.row_number().over(Window.orderBy(*order))).alias("entry"),
+        F.lit(None).cast(_WORLD_TYPE).alias("world"),
+        _entry().alias("entry"),
+    )
+    world = (
+        _world_rows(global_results, entries.schema["entry"].dataType)
+        .orderBy(
+            F.col("report_date").desc(),
+            F.col("world.new_cases").desc_nulls_last(),
+            F.col("world.new_deaths").desc_nulls_last(),
+            F.col("world.new_recoveries").desc_nulls_last(),
+        )
+        .limit(1)
     )
-    return _fold(world.unionByName(ranked), [])
+    return _fold(world.unionByName(entries), [])
 
 
 def digest_per_date(global_results: DataFrame, country_results: DataFrame, k: int = TOP_K) -> DataFrame:
     """One digest per distinct world time, with that time's top ``k`` countries."""
-    world = _world_rows(global_results)
     w = Window.partitionBy("extracted_timestamp").orderBy(
         F.col("country_new_confirmed").desc(),
         F.col("country_code").asc_nulls_last(),
@@ -138,10 +141,11 @@ def digest_per_date(global_results: DataFrame, country_results: DataFrame, k: in
         .where(F.col("_rank") <= k)
         .select(
             F.col("extracted_timestamp").alias("report_date"),
-            F.lit(None).cast("struct<new_cases:bigint,new_deaths:bigint,new_recoveries:bigint>").alias("world"),
-            _entry(F.col("_rank")).alias("entry"),
+            F.lit(None).cast(_WORLD_TYPE).alias("world"),
+            _entry().alias("entry"),
         )
     )
+    world = _world_rows(global_results, top.schema["entry"].dataType)
     rows = world.unionByName(top).withColumnRenamed("report_date", "_date").withColumn("report_date", F.col("_date"))
     return _fold(rows, ["_date"]).select(
         "report_date", "new_cases", "new_deaths", "new_recoveries", "top_countries", "html"
