@@ -49,12 +49,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "epistream", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Builder used by the command-line jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; skew handling splits oversized shuffle partitions.
+    time; skew handling splits oversized shuffle partitions. ``rocksdb_state``
+    keeps streaming state in RocksDB on local disk instead of the executor
+    heap, for long-running streams with large state.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -68,6 +74,8 @@ def build_session(app_name: str = "epistream", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     ckpt = os.environ.get("EPISTREAM_CHECKPOINT_DIR")
     if ckpt:
         builder = builder.config("spark.checkpoint.dir", ckpt)

@@ -62,6 +62,38 @@ class FolderSink:
         return trigger.apply(writer).start()
 
 
+class ResultTableSink:
+    """Land a complete-mode result stream straight into its result table.
+
+    Each micro-batch holds the whole result, so it replaces the table's
+    contents (``INSERT OVERWRITE``); a replayed batch writes the same rows
+    again. The table must be declared first (``register_result_tables``).
+    """
+
+    def __init__(self, database: str | None = None):
+        self.database = database
+
+    def start(self, stream: DataFrame, topic: str, checkpoint: str, output_mode: str, trigger):
+        from epistream.functions.codec import TOPIC_TABLE, decode_columns
+        from epistream.sources.tables import overwrite_table
+
+        table = TOPIC_TABLE[topic]
+        schema = S.RESULT_TABLES[table][0]
+        database = self.database
+
+        def land(batch: DataFrame, batch_id: int) -> None:
+            parsed = batch.select(F.try_parse_json(F.col("value")).alias("_json"))
+            rows = parsed.select(*decode_columns(F.col("_json"), topic, schema))
+            overwrite_table(batch.sparkSession, rows, table, database)
+
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(land)
+            .option("checkpointLocation", checkpoint)
+        )
+        return trigger.apply(writer).start()
+
+
 def _committed_batches(spark: SparkSession, topic_path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -145,3 +145,19 @@ def test_flatten_edge_documents(spark):
     assert first.global_total_confirmed is None
     assert first.extracted_timestamp == dt.datetime(2020, 3, 5)
     assert last.country_new_confirmed == 3 and last.extracted_timestamp is None
+
+
+def test_snapshot_files_read_whole_and_flatten(spark, sf001, tmp_path):
+    # Each stored body becomes one multi-line JSON file; reading the folder
+    # back gives the same flattened rows (documents keyed by file).
+    docs = Q.snapshot_docs(spark, sf001).orderBy("doc_id").limit(5).collect()
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    for d in docs:
+        (folder / f"doc-{d.doc_id:05d}.json").write_text(d.body, encoding="utf-8")
+    from_files = SN.flatten_snapshot(SN.read_snapshot_files(spark, str(folder)))
+    from_table = SN.flatten_snapshot(
+        spark.createDataFrame(docs, Q.snapshot_docs(spark, sf001).schema))
+    cols = [c for c in from_table.columns if c not in ("doc_id", "fetched_at")]
+    assert sorted(from_files.select(cols).collect()) == sorted(from_table.select(cols).collect())
+    assert from_files.select("doc_id").distinct().count() == from_table.select("doc_id").distinct().count()

@@ -174,3 +174,42 @@ def test_landed_feed_drives_the_five_streams(spark, tmp_path):
     messages = SK.read_last_batch(spark, str(tmp_path / "topics"), S.TOPIC_WEEKLY)
     assert_same_frames(decode_messages(messages, S.TOPIC_WEEKLY, want.schema), want)
     assert spark.read.parquet(landed).count() == len(GOLDEN)
+
+
+def test_result_table_sink_replaces_the_table_each_batch(spark, tmp_path):
+    from epistream.sources import tables as TB
+
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, [GOLDEN[:2], GOLDEN[2:]])
+    TB.register_result_tables(spark, str(tmp_path / "tables"), database="sink_test")
+    raw = read_table_stream(spark, source, "feed_log", max_files_per_trigger=1)
+    queries = J.start_case_stream_job(raw, SK.ResultTableSink("sink_test"), str(tmp_path / "ckpt"),
+                                      J.Trigger(available_now=True),
+                                      topics=[S.TOPIC_WEEKLY, S.TOPIC_COUNTRY])
+    J.run_until_drained(queries)
+    want = A.country_weekly(_rated(spark, GOLDEN))
+    assert_same_frames(spark.table("sink_test.weekly_metrics"), want)
+    assert spark.table("sink_test.country_results").count() == 6
+
+
+def test_rocksdb_state_store_runs_the_weekly_stream(spark, tmp_path):
+    from epistream.session import ROCKSDB_PROVIDER
+
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, [GOLDEN[:4], GOLDEN[4:]])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        raw = read_table_stream(spark, source, "feed_log", max_files_per_trigger=1)
+        queries = J.start_case_stream_job(raw, SK.FolderSink(str(tmp_path / "topics")), str(tmp_path / "ckpt"),
+                                          J.Trigger(available_now=True), topics=[S.TOPIC_WEEKLY])
+        J.run_until_drained(queries)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    want = A.country_weekly(_rated(spark, GOLDEN))
+    messages = SK.read_last_batch(spark, str(tmp_path / "topics"), S.TOPIC_WEEKLY)
+    assert_same_frames(decode_messages(messages, S.TOPIC_WEEKLY, want.schema), want)
