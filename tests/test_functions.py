@@ -166,3 +166,11 @@ def test_weekly_message_keys_and_null_growth(spark):
 ])
 def test_area_continent_of(spark, code, continent):
     assert _one_col(spark, [code]).select(E.area_continent_of(F.col("x"))).first()[0] == continent
+
+
+def test_continent_from_a_dimension_table(spark):
+    # A caller-supplied dimension replaces the built-in dictionary.
+    dim = spark.createDataFrame([("VN", "Asia"), ("NA", "Africa")], "country_code string, continent string")
+    df = spark.createDataFrame([("VN",), ("NA",), ("XK",), (None,)], "country_code string")
+    got = {r.country_code: r.continent for r in E.with_continent_table(df, dim).collect()}
+    assert got == {"VN": "Asia", "NA": "Africa", "XK": "Other", None: "Other"}
