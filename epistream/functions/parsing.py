@@ -75,10 +75,17 @@ def iso_timestamp(token: Column) -> Column:
     has_zone = token.endswith("Z") | (
         offset_sign.isin("+", "-") & (F.substring(token, -3, 1) == ":") & (F.length(token) > 16)
     )
+    # 'HH:mm' without seconds: Spark's cast needs the seconds, so add them.
+    minutes_only = (F.length(token) == 16) | F.substring(token, 17, 1).isin("Z", "+", "-")
+    with_seconds = F.when(
+        minutes_only,
+        # After 'HH:mm' only an optional zone (at most 6 characters) follows.
+        F.concat(F.substring(token, 1, 16), F.lit(":00"), F.substring(token, 17, 16)),
+    ).otherwise(token)
     with_zone = (
         F.when(F.length(token) == 10, F.concat(token, F.lit("T00:00:00Z")))
-        .when(has_zone, token)
-        .otherwise(F.concat(token, F.lit("Z")))
+        .when(has_zone, with_seconds)
+        .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
     general = F.when(token.rlike(ISO_DATE_TIME), with_zone.try_cast("timestamp"))
     return F.when(canonical, token.try_cast("timestamp")).otherwise(general)

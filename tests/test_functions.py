@@ -37,6 +37,9 @@ def test_lenient_count(spark, token, expected):
     ("2020-03-05 10:15:00", dt.datetime(2020, 3, 5, 10, 15)),
     ("2020-03-05T02:00:00+02:00", dt.datetime(2020, 3, 5)),
     ("2020-03-05T00:00:00.250Z", dt.datetime(2020, 3, 5, 0, 0, 0, 250000)),
+    ("2020-03-05T10:15Z", dt.datetime(2020, 3, 5, 10, 15)),
+    ("2020-03-05 10:15", dt.datetime(2020, 3, 5, 10, 15)),
+    ("2020-03-05T10:15+01:00", dt.datetime(2020, 3, 5, 9, 15)),
     ("N/A", None), ("", None), ("2020", None), (" 2020-03-05", None), ("2020-02-30", None),
     ("Extracted_timestamp", None), (None, None),
 ])
