@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")
-    q = sub.add_parser("query", help="run one query and write its rows as Parquet")
+    q = sub.add_parser("query", help="run one query and write its rows as a new Parquet version")
     q.add_argument("name")
     q.add_argument("tables_dir")
     q.add_argument("output")
@@ -67,8 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     from epistream.session import build_session
 
     if args.command == "query":
+        from epistream.sources.versions import write_version
+
         spark = build_session(f"epistream-{args.name}")
-        _catalog()[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
+        print(write_version(_catalog()[args.name](spark, args.tables_dir), args.output))
         return 0
     if args.command == "daily-report":
         spark = build_session("epistream-daily-report")

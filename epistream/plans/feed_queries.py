@@ -52,10 +52,10 @@ def land_feed_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table is written to a fresh folder under the checkpoint root.
     """
     rated = rated_feed(spark, tables_dir)
-    path = fresh_folder(spark, "feed-by-date")
-    LD.land_feed_by_date(rated, path)
+    root = fresh_folder(spark, "feed-by-date")
+    LD.land_feed_by_date(rated, root)
     schema = LD.with_event_date(rated).schema
-    return LD.read_feed_by_date(spark, path, schema).select(*schema.fieldNames())
+    return LD.read_feed_by_date(spark, root, schema).select(*schema.fieldNames())
 
 
 def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from epistream.session import ensure_utc, fresh_folder
 from epistream.sources import results as RS
 from epistream.sources import tables as TB
 from epistream.sources.feed import read_table, spread_narrow_scan
+from epistream.sources.versions import write_version
 
 
 def result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def land_result_tables(spark: SparkSession, log: DataFrame, root: str,
     ensure_utc(spark)
     TB.register_result_tables(spark, root, fmt, database)
     for table, land in RS.LANDERS.items():
-        TB.overwrite_table(spark, land(log), table, database)
+        TB.replace_table(spark, land(log), table, database)
     return RS.dropped_messages(log)
 
 
@@ -92,7 +93,7 @@ def scan_delimited_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_result_tables(spark, result_log(spark, tables_dir), root, database=database)
     parts = [
         df.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
-        for name, df in TB.scan_result_tables(spark, root).items()
+        for name, df in TB.scan_result_tables(spark, database).items()
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -112,23 +113,20 @@ def run_daily_report(spark: SparkSession, log: DataFrame, root: str,
     """The daily batch job.
 
     1. declare the result tables if absent and land the result log into them;
-    2. audit the row counts of the five tables and store the counts under
-       ``root``/table_audit;
+    2. audit the row counts of the five tables and store the counts as a new
+       version under ``root``/table_audit;
     3. build the digest from the landed world and country tables and store
-       it (replacing the previous digest) under ``root``/daily_digest;
+       it as a new version under ``root``/daily_digest (readers take the
+       newest version, so it replaces the previous digest);
     4. hand the HTML body to ``mail`` when a digest exists.
 
-    Returns (audit, digest), the digest read back from where it was stored.
+    Returns (audit, digest), both read back from where they were stored.
     """
     land_result_tables(spark, log, root, fmt, database)
     tables = {name: spark.table(TB.qualified(name, database)) for name in S.RESULT_TABLES}
-    audit_path = f"{root.rstrip('/')}/table_audit"
-    TB.table_audit(tables).write.mode("overwrite").parquet(audit_path)
-    audit = spark.read.parquet(audit_path)
+    audit = spark.read.parquet(write_version(TB.table_audit(tables), f"{root.rstrip('/')}/table_audit"))
     digest = RP.daily_digest(tables["global_results"], tables["country_results"])
-    digest_path = f"{root.rstrip('/')}/daily_digest"
-    digest.write.mode("overwrite").parquet(digest_path)
-    stored = spark.read.parquet(digest_path)
+    stored = spark.read.parquet(write_version(digest, f"{root.rstrip('/')}/daily_digest"))
     if mail is not None:
         first = stored.select("html").limit(1).collect()
         if first:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from epistream.functions.parsing import decode_utf8
 from epistream.operators import parse as P
+from epistream.sources.versions import latest_version, write_version
 
 
 def with_event_date(rated: DataFrame) -> DataFrame:
@@ -15,25 +16,24 @@ def with_event_date(rated: DataFrame) -> DataFrame:
     return rated.withColumn("event_date", F.to_date("extracted_timestamp"))
 
 
-def land_feed_by_date(rated: DataFrame, path: str) -> None:
+def land_feed_by_date(rated: DataFrame, root: str) -> str:
     """Write the rated feed as a Parquet table partitioned by event date.
 
-    A rerun replaces the whole table. Rows without a time go to the default
-    (null) partition. The rebalance hint lets adaptive execution split a
-    date holding a large share of the rows over several writers instead of
-    one, while keeping each date's rows together.
+    Each run writes a new version under ``root``; readers take the newest,
+    so a rerun replaces the table and never appends. Rows without a time go
+    to the default (null) partition. The rebalance hint lets adaptive
+    execution split a date holding a large share of the rows over several
+    writers, while keeping each date's rows together. Returns the version.
     """
-    dated = with_event_date(rated)
-    (
-        dated.hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    dated = with_event_date(rated).hint("rebalance", "event_date")
+    return write_version(dated, root, partition_by=["event_date"])
 
 
-def read_feed_by_date(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the date-partitioned feed back; filters on event_date prune folders."""
+def read_feed_by_date(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read the newest landed version; filters on event_date prune folders."""
+    path = latest_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -42,18 +42,16 @@ def read_feed_by_date_stream(spark: SparkSession, path: str, schema: T.StructTyp
     return spark.readStream.schema(schema).parquet(path)
 
 
-def split_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def split_quarantine(raw: DataFrame, root: str) -> tuple[str, str]:
     """Write clean messages unchanged and malformed ones with their reason.
 
-    The reason is computed once per message; both outputs replace earlier
-    runs. Together they hold every message exactly once.
+    Clean messages go to a new version under ``<root>/clean`` and quarantined
+    ones (msg_id, reason, decoded text) under ``<root>/quarantine``; readers
+    take the newest versions. Together they hold every message exactly once.
+    Returns the two version folders.
     """
     judged = P.with_quarantine_reason(raw)
-    judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    clean = write_version(judged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
     text = F.when(~F.col("reason").isin("null_value", "not_utf8"), decode_utf8(F.col("value")))
-    (
-        judged.where(F.col("reason").isNotNull())
-        .select("msg_id", "reason", text.alias("value_text"))
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
-    )
+    bad = judged.where(F.col("reason").isNotNull()).select("msg_id", "reason", text.alias("value_text"))
+    return clean, write_version(bad, f"{root}/quarantine")

@@ -1,18 +1,22 @@
-"""Sinks for result streams: a Kafka topic, or one folder per topic.
+"""Sinks for result streams: a Kafka topic, a result table, or one folder per topic.
 
 The folder sink writes each micro-batch into its own sub-folder,
-``<root>/<topic>/batch_id=<n>``, replacing that sub-folder when a batch is
-replayed after a failure. A batch becomes visible to readers only once its
-commit marker (``_SUCCESS``) exists, so a reader never sees half a batch and
-a restart publishes no partial result.
+``<root>/<topic>/batch_id=<n>/attempt=<id>``. A batch becomes visible to
+readers only once an attempt's commit marker (``_SUCCESS``) exists, so a
+reader never sees half a batch and a restart publishes no partial result. A
+batch replayed after a failure is skipped when an attempt already committed,
+and otherwise written as a new attempt; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream import schemas as S
+from epistream.sources.versions import committed_children
 
 
 class KafkaSink:
@@ -51,8 +55,10 @@ class FolderSink:
         target = self.topic_path(topic)
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            # Overwrite keeps a replayed batch idempotent.
-            batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            folder = f"{target}/batch_id={batch_id}"
+            if committed_children(batch.sparkSession, folder, "attempt="):
+                return  # already published by an earlier attempt
+            batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
         writer = (
             stream.writeStream.outputMode(output_mode)
@@ -66,8 +72,9 @@ class ResultTableSink:
     """Land a complete-mode result stream straight into its result table.
 
     Each micro-batch holds the whole result, so it replaces the table's
-    contents (``INSERT OVERWRITE``); a replayed batch writes the same rows
-    again. The table must be declared first (``register_result_tables``).
+    contents (a new version the table is re-pointed at); a replayed batch
+    lands the same rows again. The table must be declared first
+    (``register_result_tables``).
     """
 
     def __init__(self, database: str | None = None):
@@ -75,7 +82,7 @@ class ResultTableSink:
 
     def start(self, stream: DataFrame, topic: str, checkpoint: str, output_mode: str, trigger):
         from epistream.functions.codec import TOPIC_TABLE, decode_columns
-        from epistream.sources.tables import overwrite_table
+        from epistream.sources.tables import replace_table
 
         table = TOPIC_TABLE[topic]
         schema = S.RESULT_TABLES[table][0]
@@ -84,7 +91,7 @@ class ResultTableSink:
         def land(batch: DataFrame, batch_id: int) -> None:
             parsed = batch.select(F.try_parse_json(F.col("value")).alias("_json"))
             rows = parsed.select(*decode_columns(F.col("_json"), topic, schema))
-            overwrite_table(batch.sparkSession, rows, table, database)
+            replace_table(batch.sparkSession, rows, table, database)
 
         writer = (
             stream.writeStream.outputMode(output_mode)
@@ -94,30 +101,41 @@ class ResultTableSink:
         return trigger.apply(writer).start()
 
 
-def _committed_batches(spark: SparkSession, topic_path: str) -> list[int]:
+def _committed_attempts(spark: SparkSession, topic_path: str) -> dict[int, str]:
+    """Batch id -> folder of its first committed attempt."""
+    attempts = {}
+    for name in committed_children_of_batches(spark, topic_path):
+        batch, attempt = name
+        attempts.setdefault(batch, f"{topic_path}/batch_id={batch}/{attempt}")
+    return attempts
+
+
+def committed_children_of_batches(spark: SparkSession, topic_path: str) -> list[tuple[int, str]]:
+    out = []
+    for batch_dir in _batch_dirs(spark, topic_path):
+        for attempt in committed_children(spark, f"{topic_path}/{batch_dir}", "attempt="):
+            out.append((int(batch_dir.split("=", 1)[1]), attempt))
+    return sorted(out)
+
+
+def _batch_dirs(spark: SparkSession, topic_path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(topic_path)
-    fs = path.getFileSystem(conf)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    batches = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                batches.append(int(name.split("=", 1)[1]))
-    return sorted(batches)
+    return [st.getPath().getName() for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith("batch_id=")]
 
 
 def read_batches(spark: SparkSession, root: str, topic: str) -> DataFrame | None:
     """Every committed batch of a topic folder with its ``batch_id``, or None."""
     path = f"{root.rstrip('/')}/{topic}"
-    batches = _committed_batches(spark, path)
-    if not batches:
+    attempts = _committed_attempts(spark, path)
+    if not attempts:
         return None
-    paths = [f"{path}/batch_id={b}" for b in batches]
-    return spark.read.option("basePath", path).parquet(*paths)
+    df = spark.read.option("basePath", path).parquet(*[attempts[b] for b in sorted(attempts)])
+    return df.drop("attempt")
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -142,10 +160,10 @@ def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
 def read_last_batch(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """The messages of the last committed batch of a topic (the complete result)."""
     path = f"{root.rstrip('/')}/{topic}"
-    batches = _committed_batches(spark, path)
-    if not batches:
+    attempts = _committed_attempts(spark, path)
+    if not attempts:
         return spark.createDataFrame([], "value string")
-    return spark.read.parquet(f"{path}/batch_id={batches[-1]}").select("value")
+    return spark.read.parquet(attempts[max(attempts)]).select("value")
 
 
 def read_result_log(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ def test_delimited_tables_round_trip(spark, sf001, tmp_path):
     log = Q.result_log(spark, sf001)
     root = str(tmp_path / "rt")
     Q.land_result_tables(spark, log, root, database="round_trip_test")
-    scanned = TB.scan_result_tables(spark, root)
+    scanned = TB.scan_result_tables(spark, "round_trip_test")
     for name, land in RS.LANDERS.items():
         want = TB.conform(land(log), scanned[name].schema)
         assert sorted(scanned[name].collect()) == sorted(want.collect()), name
