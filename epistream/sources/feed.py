@@ -60,8 +60,11 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):
         return reader.parquet(path)
+    # A single file is one micro-batch read by as few tasks as it has row
+    # groups; spread its rows over the cores before the per-row parsing.
     parent, _, base = path.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", base).parquet(parent)
+    stream = reader.option("pathGlobFilter", base).parquet(parent)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -71,12 +74,16 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                      starting_offsets: str = "earliest") -> DataFrame:
+                      starting_offsets: str = "earliest",
+                      min_partitions: int | None = None) -> DataFrame:
     """The feed topic as a stream shaped like the feed log.
 
     Subscribes from the earliest offset and tolerates offsets lost to
     retention. The log position becomes ``msg_id`` and the broker time
-    ``publish_time``. Needs the Kafka connector on the classpath.
+    ``publish_time``. ``min_partitions`` (default: the cluster's
+    parallelism) splits large topic partitions into more read tasks, so the
+    per-message parsing is spread even when the topic has few partitions.
+    Needs the Kafka connector on the classpath.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -84,6 +91,7 @@ def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         .load()
     )
     return raw.select(
