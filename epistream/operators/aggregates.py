@@ -44,7 +44,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     payload = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order])
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), ordering).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
 def drop_repeated_messages(rated: DataFrame) -> DataFrame:

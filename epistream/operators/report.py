@@ -146,7 +146,8 @@ def digest_per_date(global_results: DataFrame, country_results: DataFrame, k: in
         )
     )
     world = _world_rows(global_results, top.schema["entry"].dataType)
-    rows = world.unionByName(top).withColumnRenamed("report_date", "_date").withColumn("report_date", F.col("_date"))
+    # Group by a copy of the date; the fold also takes max(report_date).
+    rows = world.unionByName(top).withColumn("_date", F.col("report_date"))
     return _fold(rows, ["_date"]).select(
         "report_date", "new_cases", "new_deaths", "new_recoveries", "top_countries", "html"
     )
