@@ -78,7 +78,14 @@ def continent_weekly(rated: DataFrame, window: str = WEEK, start_offset: str | N
     continent of its two-letter country prefix instead of needing an exact
     country code.
     """
-    source = drop_repeated_messages(rated) if dedup else rated
+    if dedup:
+        # Keep only what the weekly sums need: columns packed into the
+        # max_by struct would otherwise all cross the shuffle.
+        needed = ["msg_id", "country_code", "extracted_timestamp", "country_new_confirmed",
+                  "country_new_deaths", "country_new_recovered", "death_rate", "recovery_rate"]
+        source = drop_repeated_messages(rated.select(*needed))
+    else:
+        source = rated
     timed = _timed(source)
     if by_area_prefix:
         located = timed.withColumn("continent", area_continent_of(F.col("country_code")))
