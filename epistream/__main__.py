@@ -22,7 +22,7 @@ def _catalog() -> dict:
     modules = [FQ, CQ, RQ, SQ]
     names = {
         FQ: ["parse_feed", "rated_feed", "feed_quarantine", "continent_lookup", "country_metrics",
-             "global_metrics", "continent_weekly", "continent_weekly_dedup", "area_continent_weekly",
+             "global_metrics", "continent_weekly", "continent_weekly_dedup", "area_continent_weekly", "late_message_profile",
              "country_weekly", "country_monthly", "top_countries", "top_countries_per_window",
              "latest_by_country", "latest_global", "positive_cases", "top_new_cases",
              "top_new_cases_per_date", "encode_weekly_messages", "land_feed_by_date"],

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epistream.functions.codec import encode_message
 from epistream.operators import aggregates as A
 from epistream.operators import enrich as E
+from epistream.operators import lateness as LT
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
 from epistream.session import ensure_utc, fresh_folder
@@ -79,6 +80,12 @@ def area_continent_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.continent_weekly(rated_feed(spark, tables_dir), by_area_prefix=True)
 
 
+def late_message_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event week, messages trailing the event time already seen by over 7 and 30 days."""
+    buckets = max(8, spark.sparkContext.defaultParallelism * 4)
+    return LT.late_message_profile(parse_feed(spark, tables_dir), buckets)
+
+
 def country_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.country_weekly(rated_feed(spark, tables_dir))
 

@@ -233,3 +233,16 @@ WHERE rank <= 3"""
 
 LAND_FEED_BY_DATE_SQL = f"""{_PREFIX}
 SELECT *, CAST(extracted_timestamp AS DATE) AS event_date FROM rated"""
+
+LATE_MESSAGE_PROFILE_SQL = f"""{_PREFIX},
+timed AS (SELECT msg_id, extracted_timestamp AS ts FROM parsed WHERE extracted_timestamp IS NOT NULL),
+seen AS (SELECT *, max(ts) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sb
+         FROM timed),
+lagged AS (SELECT *, (epoch_us(sb) - epoch_us(ts)) / 86400000000.0 AS lag FROM seen)
+SELECT time_bucket(INTERVAL '7 days', ts, TIMESTAMP '1970-01-01') AS window_start,
+  time_bucket(INTERVAL '7 days', ts, TIMESTAMP '1970-01-01') + INTERVAL '7 days' AS window_end,
+  count(*) AS messages,
+  count(*) FILTER (WHERE lag > 7) AS late_7d,
+  count(*) FILTER (WHERE lag > 30) AS late_30d,
+  max(greatest(coalesce(lag, 0.0), 0.0)) AS max_lag_days
+FROM lagged GROUP BY 1, 2"""

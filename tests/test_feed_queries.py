@@ -18,6 +18,7 @@ CASES = [
     ("continent_weekly", SQL.CONTINENT_WEEKLY_SQL),
     ("continent_weekly_dedup", SQL.CONTINENT_WEEKLY_DEDUP_SQL),
     ("area_continent_weekly", SQL.AREA_CONTINENT_WEEKLY_SQL),
+    ("late_message_profile", SQL.LATE_MESSAGE_PROFILE_SQL),
     ("country_weekly", SQL.COUNTRY_WEEKLY_SQL),
     ("country_monthly", SQL.COUNTRY_MONTHLY_SQL),
     ("top_countries", SQL.TOP_COUNTRIES_SQL),

@@ -105,3 +105,16 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
                         (S.TOPIC_COUNTRY, A.country_metrics(rated))]:
         got = decode_messages(SK.read_last_batch(spark, topics, topic), topic, want.schema)
         assert_same_frames(got, want)
+
+
+def test_lateness_matches_a_brute_force_scan(spark):
+    from epistream.operators.lateness import seen_before
+
+    # Made-up delivery order with late and early arrivals.
+    days = [10, 12, 3, 40, 41, 5, 39, 80, 1, 79, 2, 45]
+    rows = [(i, dt.datetime(2020, 1, 1) + dt.timedelta(days=d)) for i, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "msg_id bigint, extracted_timestamp timestamp")
+    got = {r.msg_id: r.seen_before for r in seen_before(df, 4).collect()}
+    for i, _ in rows:
+        earlier = [t for j, t in rows if j < i]
+        assert got[i] == (max(earlier) if earlier else None)
