@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream import schemas as S
+from epistream.sources.versions import is_directory
 
 _SCHEMAS = {
     "feed_log": S.FEED_LOG_SCHEMA,
@@ -40,13 +41,6 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """An input table read as a stream of Parquet files.
@@ -58,7 +52,7 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     reader = spark.readStream.schema(_SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     # A single file is one micro-batch read by as few tasks as it has row
     # groups; spread its rows over the cores before the per-row parsing.

@@ -25,18 +25,28 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder (on any Hadoop file system)."""
+    _, hpath, fs = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``."""
+    _, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix`` that hold a commit marker."""
     jvm, hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-                names.append(name)
-    return sorted(names)
+    return [
+        name for name in child_folders(spark, path, prefix)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, f"{name}/{COMMIT_MARKER}"))
+    ]
 
 
 def new_version(root: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream import schemas as S
-from epistream.sources.versions import committed_children
+from epistream.sources.versions import child_folders, committed_children
 
 
 class KafkaSink:
@@ -104,30 +104,13 @@ class ResultTableSink:
 def _committed_attempts(spark: SparkSession, topic_path: str) -> dict[int, str]:
     """Batch id -> folder of its first committed attempt."""
     attempts = {}
-    for name in committed_children_of_batches(spark, topic_path):
-        batch, attempt = name
-        attempts.setdefault(batch, f"{topic_path}/batch_id={batch}/{attempt}")
+    for batch_dir in child_folders(spark, topic_path, "batch_id="):
+        committed = committed_children(spark, f"{topic_path}/{batch_dir}", "attempt=")
+        if committed:
+            attempts[int(batch_dir.split("=", 1)[1])] = f"{topic_path}/{batch_dir}/{committed[0]}"
     return attempts
 
 
-def committed_children_of_batches(spark: SparkSession, topic_path: str) -> list[tuple[int, str]]:
-    out = []
-    for batch_dir in _batch_dirs(spark, topic_path):
-        for attempt in committed_children(spark, f"{topic_path}/{batch_dir}", "attempt="):
-            out.append((int(batch_dir.split("=", 1)[1]), attempt))
-    return sorted(out)
-
-
-def _batch_dirs(spark: SparkSession, topic_path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(topic_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(path)
-            if st.isDirectory() and st.getPath().getName().startswith("batch_id=")]
-
-
 def read_batches(spark: SparkSession, root: str, topic: str) -> DataFrame | None:
     """Every committed batch of a topic folder with its ``batch_id``, or None."""
     path = f"{root.rstrip('/')}/{topic}"
