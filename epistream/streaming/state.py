@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epistream.operators import aggregates as A
+from epistream.operators.ranking import top_countries
+from epistream.sources.versions import latest_version, write_version
 from epistream.streaming.job import EVENT_TIME, WEEK_DELAY, country_weekly_stream
 
 DISTINCT_DELAY = "30 days"
@@ -104,3 +106,60 @@ def running_totals_stream(daily: DataFrame, balances: DataFrame) -> DataFrame:
     return joined.groupBy("country_code").applyInPandasWithState(
         _advance, TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+MONTHLY_KEY = ["country_code", "country_name", "window_start"]
+
+
+class MonthlyMergeSink:
+    """Rank the top countries from update-mode monthly rows.
+
+    A stream cannot be ranked outside complete mode. Here the 30-day country
+    aggregates run in update mode (bounded state: closed windows are
+    evicted), and every micro-batch merges its changed rows into a versioned
+    table of all monthly rows (latest revision per key), then writes the
+    top-``k`` ranking of that table as a new version. The merged table is
+    one row per country and window, far smaller than the feed. A replayed
+    batch merges the same revisions again and gives the same result.
+    """
+
+    def __init__(self, root: str, k: int = 10):
+        self.root = root.rstrip("/")
+        self.k = k
+
+    @property
+    def monthly_root(self) -> str:
+        return f"{self.root}/monthly"
+
+    @property
+    def ranking_root(self) -> str:
+        return f"{self.root}/top_countries"
+
+    def start(self, monthly_updates: DataFrame, checkpoint: str, trigger):
+        monthly_root, ranking_root, k = self.monthly_root, self.ranking_root, self.k
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            updates = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+            current = latest_version(spark, monthly_root)
+            merged = updates if current is None else spark.read.parquet(current).unionByName(updates)
+            latest = A.latest_per_key(merged, MONTHLY_KEY, ["_batch"])
+            table = spark.read.parquet(write_version(latest, monthly_root))
+            write_version(top_countries(table.drop("_batch"), k), ranking_root)
+
+        writer = (
+            monthly_updates.writeStream.outputMode("update")
+            .foreachBatch(merge)
+            .option("checkpointLocation", checkpoint)
+        )
+        return trigger.apply(writer).start()
+
+    def ranking(self, spark) -> DataFrame | None:
+        """The newest ranking, or None before the first batch."""
+        path = latest_version(spark, self.ranking_root)
+        return None if path is None else spark.read.parquet(path)
+
+
+def monthly_update_stream(rated: DataFrame, delay: str = "30 days") -> DataFrame:
+    """30-day country aggregates for update mode (the input of MonthlyMergeSink)."""
+    return A.country_monthly(rated.withWatermark(EVENT_TIME, delay))

@@ -213,3 +213,14 @@ def test_rocksdb_state_store_runs_the_weekly_stream(spark, tmp_path):
     want = A.country_weekly(_rated(spark, GOLDEN))
     messages = SK.read_last_batch(spark, str(tmp_path / "topics"), S.TOPIC_WEEKLY)
     assert_same_frames(decode_messages(messages, S.TOPIC_WEEKLY, want.schema), want)
+
+
+def test_top_countries_ranked_from_update_mode_merges(spark, tmp_path):
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, [GOLDEN[:2], GOLDEN[2:4], GOLDEN[4:]])
+    rated = J.rated_stream(read_table_stream(spark, source, "feed_log", max_files_per_trigger=1))
+    sink = ST.MonthlyMergeSink(str(tmp_path / "merge"))
+    query = sink.start(ST.monthly_update_stream(rated), str(tmp_path / "ckpt"), J.Trigger(available_now=True))
+    J.run_until_drained([query])
+    want = R.top_countries(A.country_monthly(_rated(spark, GOLDEN)))
+    assert_same_frames(sink.ranking(spark), want)
