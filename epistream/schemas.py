@@ -115,6 +115,19 @@ COUNTRY_RESULTS = _schema([
     ("extracted_timestamp", T.TimestampType()),
 ])
 
+# The older layout of the country table: cumulative deaths and recoveries in
+# the third and fifth columns instead of the daily ones.
+COUNTRY_RESULTS_WITH_TOTALS = _schema([
+    ("country_code", T.StringType()),
+    ("country_name", T.StringType()),
+    ("country_total_deaths", T.LongType()),
+    ("country_new_confirmed", T.LongType()),
+    ("country_total_recovered", T.LongType()),
+    ("death_rate", RATE_DECIMAL),
+    ("recovery_rate", RATE_DECIMAL),
+    ("extracted_timestamp", T.TimestampType()),
+])
+
 TOP_COUNTRIES_RESULTS = _schema([
     ("country_name", T.StringType()),
     ("country_code", T.StringType()),

@@ -177,3 +177,16 @@ def test_continent_from_a_dimension_table(spark):
     df = spark.createDataFrame([("VN",), ("NA",), ("XK",), (None,)], "country_code string")
     got = {r.country_code: r.continent for r in E.with_continent_table(df, dim).collect()}
     assert got == {"VN": "Asia", "NA": "Africa", "XK": "Other", None: "Other"}
+
+
+def test_country_rows_in_the_layout_with_totals(spark):
+    from epistream.sources.tables import country_rows_with_totals
+
+    # A made-up message sent twice.
+    line = b"1,2,3,4,5,6,VN,Vietnam,7,8,9,10,11,12,vietnam,2020-01-01"
+    raw = spark.createDataFrame([(1, None, line), (2, None, line)], S.FEED_LOG_SCHEMA)
+    rows = country_rows_with_totals(E.with_rates(P.parse_feed(raw))).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.country_total_deaths, r.country_new_confirmed, r.country_total_recovered) == (10, 9, 12)
+    assert r.death_rate == Decimal("90.909091") and r.recovery_rate == Decimal("109.090909")
