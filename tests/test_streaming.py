@@ -224,3 +224,41 @@ def test_top_countries_ranked_from_update_mode_merges(spark, tmp_path):
     J.run_until_drained([query])
     want = R.top_countries(A.country_monthly(_rated(spark, GOLDEN)))
     assert_same_frames(sink.ranking(spark), want)
+
+
+def test_weekly_messages_decode_back_to_the_weekly_rows(spark, sf001):
+    from epistream.plans import feed_queries as FQ
+
+    messages = FQ.encode_weekly_messages(spark, sf001)
+    weekly = FQ.country_weekly(spark, sf001)
+    decoded = decode_messages(messages.select("value"), S.TOPIC_WEEKLY, weekly.schema)
+    assert_same_frames(decoded, weekly)
+    keys = messages.select("country_code", "country_name", "window_start")
+    assert_same_frames(keys, weekly.select("country_code", "country_name", "window_start"))
+
+
+def test_bounded_distinct_drops_only_late_repeats(spark, tmp_path):
+    # Made-up messages: three days in order, a repeat inside the delay, then
+    # a jump of two months; afterwards a repeat of the first day and a new
+    # observation of an early January day arrive behind the 30-day watermark.
+    day = "0,0,0,0,0,0,VN,Vietnam,1,1,{n},5,{n},5,vietnam,{d}T00:00:00Z"
+    batches = [
+        [day.format(n=1, d="2020-01-01"), day.format(n=2, d="2020-01-02")],
+        [day.format(n=3, d="2020-01-03"), day.format(n=2, d="2020-01-02")],
+        [day.format(n=9, d="2020-03-15")],
+        [day.format(n=1, d="2020-01-01"), day.format(n=7, d="2020-01-05"),
+         day.format(n=4, d="2020-03-14")],
+    ]
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, batches)
+    rated = J.rated_stream(read_table_stream(spark, source, "feed_log", max_files_per_trigger=1))
+    stream = encode_result(ST.bounded_country_metrics(rated), S.TOPIC_COUNTRY)
+    query = SK.FolderSink(str(tmp_path / "topics")).start(
+        stream, S.TOPIC_COUNTRY, str(tmp_path / "ckpt"), "append", J.Trigger(available_now=True))
+    J.run_until_drained([query])
+    schema = A.country_metrics(_rated(spark, GOLDEN)).schema
+    got = decode_messages(SK.read_topic(spark, str(tmp_path / "topics"), S.TOPIC_COUNTRY), S.TOPIC_COUNTRY, schema)
+    cases = sorted(r.country_new_confirmed for r in got.collect())
+    # Each distinct observation once; both late rows are dropped (the new
+    # one too, which the complete-mode distinct would still count).
+    assert cases == [1, 2, 3, 4, 9]
