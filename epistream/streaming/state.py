@@ -27,9 +27,11 @@ def bounded_country_metrics(rated: DataFrame, delay: str = DISTINCT_DELAY) -> Da
     """Distinct country observations with state evicted by the watermark.
 
     The event time is part of the dedup key, so once the watermark passes a
-    time its keys leave the state store; a repeat arriving later than
-    ``delay`` behind the newest time seen is dropped. Rows without a time are
-    left out, since they could never be evicted. Use append mode.
+    time its keys leave the state store. A row whose time lies more than
+    ``delay`` behind the newest time seen in earlier batches is dropped as
+    late, repeat or not (Spark judges late input against the previous
+    batch's watermark). Rows without a time are left out, since they could
+    never be evicted. Use append mode.
     """
     timed = rated.where(F.col(EVENT_TIME).isNotNull()).withWatermark(EVENT_TIME, delay)
     return timed.dropDuplicates(A.COUNTRY_OBSERVATION).select(*A.COUNTRY_OBSERVATION)

@@ -239,15 +239,16 @@ def test_weekly_messages_decode_back_to_the_weekly_rows(spark, sf001):
 
 def test_bounded_distinct_drops_only_late_repeats(spark, tmp_path):
     # Made-up messages: three days in order, a repeat inside the delay, then
-    # a jump of two months; afterwards a repeat of the first day and a new
-    # observation of an early January day arrive behind the 30-day watermark.
+    # a jump of two months. Late input is judged against the watermark of the
+    # previous batch, so two batches later a repeat of the first day and a
+    # new observation of an early January day fall behind it.
     day = "0,0,0,0,0,0,VN,Vietnam,1,1,{n},5,{n},5,vietnam,{d}T00:00:00Z"
     batches = [
         [day.format(n=1, d="2020-01-01"), day.format(n=2, d="2020-01-02")],
         [day.format(n=3, d="2020-01-03"), day.format(n=2, d="2020-01-02")],
         [day.format(n=9, d="2020-03-15")],
-        [day.format(n=1, d="2020-01-01"), day.format(n=7, d="2020-01-05"),
-         day.format(n=4, d="2020-03-14")],
+        [day.format(n=4, d="2020-03-14")],
+        [day.format(n=1, d="2020-01-01"), day.format(n=7, d="2020-01-05")],
     ]
     source = str(tmp_path / "feed")
     _write_batches(spark, source, batches)
