@@ -141,12 +141,18 @@ def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 
 def read_last_batch(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """The messages of the last committed batch of a topic (the complete result)."""
+    """The messages of the last committed batch of a topic (the complete result).
+
+    Walks back from the newest batch folder and stops at the first one with
+    a committed attempt, so a long-running topic is not listed in full.
+    """
     path = f"{root.rstrip('/')}/{topic}"
-    attempts = _committed_attempts(spark, path)
-    if not attempts:
-        return spark.createDataFrame([], "value string")
-    return spark.read.parquet(attempts[max(attempts)]).select("value")
+    batch_dirs = child_folders(spark, path, "batch_id=")
+    for batch_dir in sorted(batch_dirs, key=lambda name: int(name.split("=", 1)[1]), reverse=True):
+        committed = committed_children(spark, f"{path}/{batch_dir}", "attempt=")
+        if committed:
+            return spark.read.parquet(f"{path}/{batch_dir}/{committed[0]}").select("value")
+    return spark.createDataFrame([], "value string")
 
 
 def read_result_log(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
