@@ -263,3 +263,27 @@ def test_bounded_distinct_drops_only_late_repeats(spark, tmp_path):
     # Each distinct observation once; both late rows are dropped (the new
     # one too, which the complete-mode distinct would still count).
     assert cases == [1, 2, 3, 4, 9]
+
+
+def test_feed_to_daily_report_end_to_end(spark, tmp_path):
+    from epistream.plans import report_queries as RQ
+
+    source = str(tmp_path / "feed")
+    _write_batches(spark, source, [GOLDEN[:3], GOLDEN[3:]])
+    raw = read_table_stream(spark, source, "feed_log", max_files_per_trigger=1)
+    topics = str(tmp_path / "topics")
+    J.run_until_drained(J.start_case_stream_job(raw, SK.FolderSink(topics), str(tmp_path / "ckpt"),
+                                                J.Trigger(available_now=True)))
+    log = SK.read_result_log(spark, topics)
+    mailed = []
+    audit, digest = RQ.run_daily_report(spark, log, str(tmp_path / "tables"), mail=mailed.append,
+                                        database="end_to_end")
+    counts = {r.table_name: r.record_count for r in audit.collect()}
+    assert counts == {"Global Metrics": 3, "Country Metrics": 6, "Top Countries Metrics": 2,
+                      "Weekly Metrics": 4, "Continent Metrics": 4}
+    row = digest.collect()[0]
+    assert (row.report_date, row.new_cases, row.new_deaths, row.new_recoveries) == (
+        dt.datetime(2020, 1, 3), 950, 35, 625)
+    assert [(e.country_name, e.new_cases) for e in row.top_countries] == [
+        ("Vietnam", 750), ("Vietnam", 250), ("Armenia", 200)]
+    assert mailed and "Vietnam: +750 new cases" in mailed[0]
