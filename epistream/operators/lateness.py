@@ -7,12 +7,13 @@ time lies behind the greatest event time among the messages delivered before
 it (in log order), and counts per event week how many would fall behind a
 7-day and a 30-day delay.
 
-The running maximum in log order is computed as a two-level scan: the log is
-range-partitioned by ``msg_id`` into buckets of similar size; a window
-partitioned by bucket gives the maximum before each message inside its
-bucket, and the maxima of earlier buckets come from a prefix over the
-per-bucket summary (one row per bucket), joined back as a broadcast of that
-bounded summary. No step holds more than one bucket of messages.
+The running maximum in log order is computed as a two-level scan: log
+positions are dense, so ``msg_id`` is cut into equal ranges (buckets) from
+its minimum and maximum; a window partitioned by bucket gives the maximum
+before each message inside its bucket (the only shuffle of the messages),
+and the maxima of earlier buckets come from a prefix over the per-bucket
+summary (one row per bucket), joined back as a broadcast of that bounded
+summary. No step holds more than one bucket of messages.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ SECONDS_PER_DAY = 86400
 
 def seen_before(timed: DataFrame, buckets: int) -> DataFrame:
     """Add ``seen_before``: the greatest event time among earlier messages."""
-    ranged = timed.repartitionByRange(buckets, "msg_id").withColumn("_bucket", F.spark_partition_id())
+    bounds = timed.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
+    lo, hi = (bounds.lo or 0), (bounds.hi or 0)
+    width = (hi - lo + 1) / buckets
+    bucket = F.floor((F.col("msg_id") - F.lit(lo)) / F.lit(width)).cast("int")
+    ranged = timed.withColumn("_bucket", bucket)
     inside = Window.partitionBy("_bucket").orderBy("msg_id").rowsBetween(Window.unboundedPreceding, -1)
     with_inside = ranged.withColumn("_inside", F.max("extracted_timestamp").over(inside))
     summary = ranged.groupBy("_bucket").agg(F.max("extracted_timestamp").alias("_bucket_max"))
