@@ -26,10 +26,19 @@ from epistream.operators.aggregates import WEEK
 SECONDS_PER_DAY = 86400
 
 
-def seen_before(timed: DataFrame, buckets: int) -> DataFrame:
-    """Add ``seen_before``: the greatest event time among earlier messages."""
-    bounds = timed.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
-    lo, hi = (bounds.lo or 0), (bounds.hi or 0)
+def msg_id_range(df: DataFrame) -> tuple[int, int]:
+    """Smallest and largest ``msg_id`` (a one-row aggregate)."""
+    bounds = df.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
+    return (bounds.lo or 0), (bounds.hi or 0)
+
+
+def seen_before(timed: DataFrame, buckets: int, id_range: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``seen_before``: the greatest event time among earlier messages.
+
+    ``id_range`` is any (low, high) covering the ``msg_id`` values, such as
+    the range of the raw log; without it the range is computed from ``timed``.
+    """
+    lo, hi = id_range if id_range is not None else msg_id_range(timed)
     width = (hi - lo + 1) / buckets
     bucket = F.floor((F.col("msg_id") - F.lit(lo)) / F.lit(width)).cast("int")
     ranged = timed.withColumn("_bucket", bucket)
@@ -45,7 +54,8 @@ def seen_before(timed: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def late_message_profile(parsed: DataFrame, buckets: int, delays_days: tuple[int, int] = (7, 30)) -> DataFrame:
+def late_message_profile(parsed: DataFrame, buckets: int, delays_days: tuple[int, int] = (7, 30),
+                         id_range: tuple[int, int] | None = None) -> DataFrame:
     """Per event week: messages, how many trail the seen maximum by more than
     each delay, and the largest lag in days."""
     timed = parsed.where(F.col("extracted_timestamp").isNotNull()).select("msg_id", "extracted_timestamp")
@@ -53,7 +63,7 @@ def late_message_profile(parsed: DataFrame, buckets: int, delays_days: tuple[int
         F.unix_micros("seen_before") - F.unix_micros("extracted_timestamp")
     ) / F.lit(SECONDS_PER_DAY * 1_000_000)
     short, long = delays_days
-    profiled = seen_before(timed, buckets).withColumn("_lag", lag_days)
+    profiled = seen_before(timed, buckets, id_range).withColumn("_lag", lag_days)
     agg = profiled.groupBy(F.window("extracted_timestamp", WEEK).alias("window")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("_lag") > short, 1)).alias(f"late_{short}d"),

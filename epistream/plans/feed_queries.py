@@ -83,7 +83,9 @@ def area_continent_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_message_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event week, messages trailing the event time already seen by over 7 and 30 days."""
     buckets = max(8, spark.sparkContext.defaultParallelism * 4)
-    return LT.late_message_profile(parse_feed(spark, tables_dir), buckets)
+    log = feed_log(spark, tables_dir)
+    # The msg_id range comes from the raw log: a one-column scan, no parsing.
+    return LT.late_message_profile(P.parse_feed(log), buckets, id_range=LT.msg_id_range(log))
 
 
 def country_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
