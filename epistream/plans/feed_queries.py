@@ -23,6 +23,7 @@ from epistream.sources.feed import read_table, spread_narrow_scan
 
 
 def feed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw message log, spread over the cores when it arrives in few splits."""
     ensure_utc(spark)
     return spread_narrow_scan(read_table(spark, tables_dir, "feed_log"))
 
@@ -60,18 +61,22 @@ def land_feed_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct per-country observations with their rates; repeats collapse."""
     return A.country_metrics(rated_feed(spark, tables_dir))
 
 
 def global_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct world observations: the six world counts and the time."""
     return A.global_metrics(parse_feed(spark, tables_dir))
 
 
 def continent_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases, deaths and recoveries per continent, with mean rates."""
     return A.continent_weekly(rated_feed(spark, tables_dir))
 
 
 def continent_weekly_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly continent metrics after keeping the latest delivery per (code, time)."""
     return A.continent_weekly(rated_feed(spark, tables_dir), dedup=True)
 
 
@@ -89,38 +94,47 @@ def late_message_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases and deaths per country, mean death rate and spread growth."""
     return A.country_weekly(rated_feed(spark, tables_dir))
 
 
 def country_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-day sums and means of daily new cases and deaths per country."""
     return A.country_monthly(rated_feed(spark, tables_dir))
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (country, 30-day window) pairs with most new cases overall."""
     return R.top_countries(country_monthly(spark, tables_dir))
 
 
 def top_countries_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with most new cases within each 30-day window."""
     return R.top_countries_per_window(country_monthly(spark, tables_dir))
 
 
 def latest_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest message of each exact country code."""
     return A.latest_by_country(parse_feed(spark, tables_dir))
 
 
 def latest_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest world row: three daily world counts and their time."""
     return R.latest_global(global_metrics(spark, tables_dir))
 
 
 def positive_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country observations with new cases above zero."""
     return R.positive_cases(country_metrics(spark, tables_dir))
 
 
 def top_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three observations with most new cases over all dates, ranked."""
     return R.top_new_cases(positive_cases(spark, tables_dir))
 
 
 def top_new_cases_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three observations with most new cases on each reporting time."""
     return R.top_new_cases_per_date(positive_cases(spark, tables_dir))
 
 

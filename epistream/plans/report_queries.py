@@ -22,27 +22,33 @@ from epistream.sources.versions import write_version
 
 
 def result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of the five result topics."""
     ensure_utc(spark)
     return spread_narrow_scan(read_table(spark, tables_dir, "result_log"))
 
 
 def land_global_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """World results landed from their topic: the distinct decoded rows."""
     return RS.land_global(result_log(spark, tables_dir))
 
 
 def land_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country results landed from their topic, rates narrowed to six decimals."""
     return RS.land_country(result_log(spark, tables_dir))
 
 
 def land_weekly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly results landed from their topic: the latest revision per country week."""
     return RS.land_weekly(result_log(spark, tables_dir))
 
 
 def land_continent_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continent results landed from their topic: the latest revision per continent week."""
     return RS.land_continent(result_log(spark, tables_dir))
 
 
 def land_top_countries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top countries landed from their topic: the ranking of the last batch."""
     return RS.land_top_countries(result_log(spark, tables_dir))
 
 
