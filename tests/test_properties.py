@@ -118,3 +118,23 @@ def test_lateness_matches_a_brute_force_scan(spark):
     for i, _ in rows:
         earlier = [t for j, t in rows if j < i]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, odd):
+    from epistream.plans import report_queries as RQ
+
+    queries = [FQ.parse_feed, FQ.feed_quarantine, FQ.country_weekly, CQ.running_totals,
+               CQ.flatten_snapshot, RQ.land_country_table]
+    keys = ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        results = []
+        for ansi, zone in [("true", "UTC"), ("false", "America/Sao_Paulo")]:
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # Each query pins the session to UTC itself before reading.
+            results.append([sorted(map(str, q(spark, odd).collect())) for q in queries])
+        assert results[0] == results[1]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
