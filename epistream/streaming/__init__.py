@@ -1,0 +1 @@
+"""The streaming job, its sinks and its stateful variants."""
