@@ -67,6 +67,23 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return read_table_stream(spark, table_path(tables_dir, name), name, max_files_per_trigger)
 
 
+def text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed messages stored one per line in text files, as a stream.
+
+    Shaped like the feed log: the file's modification time stands in for
+    the delivery time, and lines carry no log position (``msg_id`` is NULL).
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(path)
+    return lines.select(
+        F.lit(None).cast("long").alias("msg_id"),
+        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.encode(F.col("value"), "UTF-8").alias("value"),
+    )
+
+
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       min_partitions: int | None = None) -> DataFrame:

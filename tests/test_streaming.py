@@ -287,3 +287,19 @@ def test_feed_to_daily_report_end_to_end(spark, tmp_path):
     assert [(e.country_name, e.new_cases) for e in row.top_countries] == [
         ("Vietnam", 750), ("Vietnam", 250), ("Armenia", 200)]
     assert mailed and "Vietnam: +750 new cases" in mailed[0]
+
+
+def test_text_files_feed_the_stream_job(spark, tmp_path):
+    from epistream.sources.feed import text_feed_stream
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "part-1.txt").write_text("\n".join(GOLDEN[:4]) + "\n", encoding="utf-8")
+    (folder / "part-2.txt").write_text("\n".join(GOLDEN[4:]) + "\n", encoding="utf-8")
+    raw = text_feed_stream(spark, str(folder), max_files_per_trigger=1)
+    topics = str(tmp_path / "topics")
+    J.run_until_drained(J.start_case_stream_job(raw, SK.FolderSink(topics), str(tmp_path / "ckpt"),
+                                                J.Trigger(available_now=True), topics=[S.TOPIC_WEEKLY]))
+    want = A.country_weekly(_rated(spark, GOLDEN))
+    assert_same_frames(decode_messages(SK.read_last_batch(spark, topics, S.TOPIC_WEEKLY), S.TOPIC_WEEKLY,
+                                       want.schema), want)
