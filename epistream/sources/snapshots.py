@@ -16,6 +16,7 @@ from epistream import schemas as S
 from epistream.functions.codec import is_json_object
 from epistream.functions.parsing import iso_timestamp
 from epistream.functions.text import snapshot_time
+from epistream.sources.versions import write_version
 
 # Snapshot field of each feed column.
 GLOBAL_FIELDS = {
@@ -76,6 +77,22 @@ def flatten_snapshot(docs: DataFrame, body: str = "body") -> DataFrame:
     return exploded.select("doc_id", F.col("entry_pos").cast("int"), "fetched_at", *columns)
 
 
+def publish_snapshots(documents: DataFrame, root: str) -> str:
+    """Write each summary document as its own file in a new version of a snapshot folder.
+
+    ``documents`` holds (report_time, document). Each report time lands in
+    its own ``snapshot_at=<yyyyMMddTHHmmssZ>`` folder as a text file holding
+    that document alone, readable with ``read_snapshot_files``. Each document
+    is one row, so each folder gets exactly one file. Returns the version
+    folder.
+    """
+    stamped = documents.select(
+        F.date_format("report_time", "yyyyMMdd'T'HHmmss'Z'").alias("snapshot_at"),
+        F.col("document").alias("value"),
+    )
+    return write_version(stamped, root, fmt="text", partition_by=["snapshot_at"])
+
+
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Multi-line JSON documents stored one per file, as (doc_id, fetched_at, body).
 

@@ -161,3 +161,15 @@ def test_snapshot_files_read_whole_and_flatten(spark, sf001, tmp_path):
     cols = [c for c in from_table.columns if c not in ("doc_id", "fetched_at")]
     assert sorted(from_files.select(cols).collect()) == sorted(from_table.select(cols).collect())
     assert from_files.select("doc_id").distinct().count() == from_table.select("doc_id").distinct().count()
+
+
+def test_published_daily_documents_read_back_one_per_file(spark, sf001, tmp_path):
+    docs = Q.daily_counts_to_snapshots(spark, sf001)
+    version = SN.publish_snapshots(docs, str(tmp_path / "snapshots"))
+    files = list((tmp_path / "snapshots").glob("v-*/snapshot_at=*/part-*"))
+    assert len(files) == docs.count()
+    back = SN.flatten_snapshot(SN.read_snapshot_files(spark, version))
+    totals = Q.running_totals(spark, sf001)
+    assert back.count() == totals.count()
+    assert sorted(r.country_total_confirmed for r in back.collect()) == sorted(
+        r.total_confirmed for r in totals.collect())
