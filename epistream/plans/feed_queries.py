@@ -20,6 +20,7 @@ from epistream.session import ensure_utc, fresh_folder
 from epistream.sources import landing as LD
 from epistream.schemas import TOPIC_WEEKLY
 from epistream.sources.feed import read_table, spread_narrow_scan
+from epistream.streaming.sinks import publish_to_folder
 
 
 def feed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,9 +140,15 @@ def top_new_cases_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_weekly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each weekly country row with the JSON message the weekly topic carries."""
+    """Each weekly country row with the JSON message the weekly topic carries.
+
+    The messages are published to the weekly topic (a new version of a topic
+    folder under the checkpoint root) and returned with their row keys.
+    """
     weekly = country_weekly(spark, tables_dir)
-    return weekly.select(
+    messages = weekly.select(
         "country_code", "country_name", "window_start",
         encode_message(TOPIC_WEEKLY).alias("value"),
     )
+    publish_to_folder(messages, fresh_folder(spark, "topics"), TOPIC_WEEKLY)
+    return messages

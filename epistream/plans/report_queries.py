@@ -72,9 +72,14 @@ def _run_namespace(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def result_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the five landed result tables, labelled."""
-    log = result_log(spark, tables_dir)
-    return TB.table_audit({table: land(log) for table, land in RS.LANDERS.items()})
+    """Row counts of the five landed result tables, labelled.
+
+    The tables are declared and landed from the result log (in a fresh
+    folder and catalog namespace) before they are counted.
+    """
+    root, database = _run_namespace(spark, "result-tables")
+    land_result_tables(spark, result_log(spark, tables_dir), root, database=database)
+    return TB.table_audit({name: spark.table(TB.qualified(name, database)) for name in S.RESULT_TABLES})
 
 
 def register_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,27 @@ class ResultTableSink:
         return trigger.apply(writer).start()
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish a batch of ``value`` messages to a Kafka topic (needs the connector)."""
+    (
+        messages.select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def publish_to_folder(messages: DataFrame, root: str, topic: str) -> str:
+    """Publish a batch of ``value`` messages as a new version of a topic folder.
+
+    Returns the version folder; readers take the newest committed version.
+    """
+    from epistream.sources.versions import write_version
+
+    return write_version(messages.select("value"), f"{root.rstrip('/')}/{topic}")
+
+
 def _committed_attempts(spark: SparkSession, topic_path: str) -> dict[int, str]:
     """Batch id -> folder of its first committed attempt."""
     attempts = {}

@@ -303,3 +303,14 @@ def test_text_files_feed_the_stream_job(spark, tmp_path):
     want = A.country_weekly(_rated(spark, GOLDEN))
     assert_same_frames(decode_messages(SK.read_last_batch(spark, topics, S.TOPIC_WEEKLY), S.TOPIC_WEEKLY,
                                        want.schema), want)
+
+
+def test_weekly_messages_published_as_a_topic_version(spark, tmp_path):
+    from epistream.sources.versions import latest_version
+
+    rated = _rated(spark, GOLDEN)
+    messages = encode_result(A.country_weekly(rated), S.TOPIC_WEEKLY)
+    version = SK.publish_to_folder(messages, str(tmp_path / "topics"), S.TOPIC_WEEKLY)
+    assert latest_version(spark, str(tmp_path / "topics" / S.TOPIC_WEEKLY)) == version
+    want = A.country_weekly(rated)
+    assert_same_frames(decode_messages(spark.read.parquet(version), S.TOPIC_WEEKLY, want.schema), want)
