@@ -54,13 +54,15 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def build_session(app_name: str = "epistream", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  rocksdb_state: bool = False) -> SparkSession:
+                  rocksdb_state: bool = False,
+                  max_partition_bytes: str | None = None) -> SparkSession:
     """Builder used by the command-line jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; skew handling splits oversized shuffle partitions. ``rocksdb_state``
     keeps streaming state in RocksDB on local disk instead of the executor
-    heap, for long-running streams with large state.
+    heap, for long-running streams with large state. ``max_partition_bytes``
+    (such as ``"256m"``) sizes scan splits so each fits executor memory.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -74,6 +76,8 @@ def build_session(app_name: str = "epistream", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     if rocksdb_state:
         builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     ckpt = os.environ.get("EPISTREAM_CHECKPOINT_DIR")
