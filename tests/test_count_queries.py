@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from epistream.operators import totals as TT
 from epistream.plans import count_queries as Q
@@ -173,3 +174,20 @@ def test_published_daily_documents_read_back_one_per_file(spark, sf001, tmp_path
     assert back.count() == totals.count()
     assert sorted(r.country_total_confirmed for r in back.collect()) == sorted(
         r.total_confirmed for r in totals.collect())
+
+
+def test_published_feed_messages_parse_like_the_documents(spark, sf001, tmp_path):
+    messages = Q.snapshot_feed_job(spark, sf001)
+    folder = str(tmp_path / "feed")
+    SN.publish_feed_messages(messages, folder)
+    back = spark.read.parquet(folder)
+    assert back.count() == messages.count()
+    parsed = P.parse_feed(back.withColumnRenamed("doc_id", "msg_id"), keep=("msg_id", "entry_pos"))
+    flat = Q.flatten_snapshot(spark, sf001)
+    # Rows whose text fields hold no comma parse back to the flattened values.
+    clean = "NOT (coalesce(country_name, '') LIKE '%,%' OR coalesce(country_code, '') LIKE '%,%'" \
+            " OR coalesce(country_slug, '') LIKE '%,%')"
+    want = flat.where(clean).select(F.col("doc_id").alias("msg_id"), "entry_pos", "country_new_confirmed",
+                                    "extracted_timestamp")
+    got = parsed.join(want.select("msg_id", "entry_pos"), ["msg_id", "entry_pos"]).select(want.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
