@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistream.llm import bpe_stream, substring_dedup, token_counts, token_files
+from epistream.llm import (
+    bpe_stream, phrase_index, sharding, substring_dedup, token_counts, token_files)
 from epistream.session import fresh_folder
 
 
@@ -52,3 +53,20 @@ def token_limits(spark: SparkSession, tables_dir: str, limit: int = 1024) -> Dat
     return token_counts.with_token_count(docs, tokenizer_path("byte_bpe_50k.json")).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten-word passages of benchmark items, and of which items."""
+    index = phrase_index.build_index(documents(spark, tables_dir))
+    found = phrase_index.search(index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), width=10)
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"))
+
+
+def stable_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Every document's shard and slot, and its shard if one more were added."""
+    placed = sharding.sharded(documents(spark, tables_dir), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
