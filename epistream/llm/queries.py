@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream.llm import (
-    bpe_stream, phrase_index, sharding, substring_dedup, token_counts, token_files)
+    bpe_stream, licences, near_duplicates, phrase_index, quality, sharding, substring_dedup, token_counts,
+    token_files)
 from epistream.session import fresh_folder
 
 
@@ -70,3 +71,19 @@ def stable_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> Dat
     """Every document's shard and slot, and its shard if one more were added."""
     placed = sharding.sharded(documents(spark, tables_dir), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is worth keeping."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality.judged(documents(spark, tables_dir).select("doc_id", "text"), labels).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its smallest member."""
+    return near_duplicates.near_duplicates(documents(spark, tables_dir))
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence sentences and licences that each document states."""
+    return licences.with_licences(documents(spark, tables_dir).select("doc_id", "text")).drop("text")

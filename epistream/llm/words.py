@@ -28,7 +28,8 @@ class Alphabet:
     codes: np.ndarray
 
 
-def _alphabet(separators: Iterable[int], fold_case: bool) -> Alphabet:
+def alphabet_of(separators: Iterable[int], fold_case: bool) -> Alphabet:
+    """Words are what lies between the given ASCII bytes."""
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
     codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -39,11 +40,11 @@ def _alphabet(separators: Iterable[int], fold_case: bool) -> Alphabet:
 
 SPACES = [*range(0x09, 0x0E), 0x20]
 #: Runs of anything but ASCII white space, compared as they are.
-SPACED = _alphabet(SPACES, fold_case=False)
+SPACED = alphabet_of(SPACES, fold_case=False)
 #: The same, with A-Z equal to a-z.
-SPACED_FOLDED = _alphabet(SPACES, fold_case=True)
+SPACED_FOLDED = alphabet_of(SPACES, fold_case=True)
 #: Runs of ASCII letters, digits and all non-ASCII characters; A-Z equal a-z.
-ALPHANUMERIC = _alphabet(
+ALPHANUMERIC = alphabet_of(
     [b for b in range(0x80) if not chr(b).isalnum()], fold_case=True)
 
 
