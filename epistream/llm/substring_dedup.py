@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from epistream.llm import tables as T
 from epistream.llm.recompression import Symbols, excluded, recompress
-from epistream.llm.words import SPACED, split_words, text_slices, window_names, window_starts
+from epistream.llm.words import SPACED, mix, split_words, text_slices, window_names, window_starts
 
 ROUNDS = 5
 #: One symbol in so many, chosen by name, is looked up. A window holds about ten.
 THINNING = 3
 
 ENTRIES = "part int, names binary, docs binary, texts binary, marks binary"
+FOUND = "part int, docs binary, texts binary, marks binary"
 ANSWERS = "doc_id long, text_key long, marks binary"
 
 Settle = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -81,46 +82,54 @@ def _entries(settle: Settle, width: int, names: np.ndarray, docs: np.ndarray,
     return rows.filter(pa.array(np.diff(bounds) > 0))
 
 
+def _numbers(batch: pa.RecordBatch, columns: dict[str, type]) -> Iterator[list[np.ndarray]]:
+    for values in zip(*(batch.column(c).to_pylist() for c in columns)):
+        yield [np.frombuffer(v, t) for v, t in zip(values, columns.values())]
+
+
 def _answered(entries: DataFrame, settle: Settle, width: int) -> DataFrame:
-    """Settle all entries of a name in one place; the found ones' marks by document."""
+    """Settle all entries of a name in one place, then gather the found ones by document."""
+    owned = {"docs": np.int64, "texts": np.int64, "marks": np.uint32}
 
     def resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, settled = [], []
         for batch in batches:
-            for names, docs, texts, marks in zip(
-                    *(batch.column(c).to_pylist() for c in ("names", "docs", "texts", "marks"))):
-                one = (np.frombuffer(docs, np.int64), np.frombuffer(texts, np.int64),
-                       np.frombuffer(marks, np.uint32))
-                if names:
-                    opened.append((np.frombuffer(names, np.uint64), *one))
-                else:
-                    settled.append(one)
+            for names, *rest in _numbers(batch, {"names": np.uint64} | owned):
+                opened.append((names, *rest)) if len(names) else settled.append(rest)
         if opened:
             names, *rest = (np.concatenate(x) for x in zip(*opened))
             found, _ = settle(names, rest[0])
-            settled.append(tuple(x[found] for x in rest))
+            settled.append([x[found] for x in rest])
         if settled:
             docs, texts, marks = (np.concatenate(x) for x in zip(*settled))
+            part = (mix(docs.view(np.uint64)) % np.uint64(width)).astype(np.int64)
+            order = np.lexsort((docs, part))
+            bounds = np.searchsorted(part[order], np.arange(width + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(width), pa.int32()), *(T.packed(x[order], bounds) for x in (docs, texts, marks))],
+                names=["part", *owned]).filter(pa.array(np.diff(bounds) > 0))
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := [x for batch in batches for x in _numbers(batch, owned)]:
+            docs, texts, marks = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((texts, docs))
             docs, texts, marks = docs[order], texts[order], marks[order]
-            if len(docs):
-                heads = np.flatnonzero(np.concatenate(
-                    ([True], (docs[1:] != docs[:-1]) | (texts[1:] != texts[:-1]))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[heads]), pa.array(texts[heads]),
-                     T.packed(marks, np.append(heads, len(docs)))],
-                    names=["doc_id", "text_key", "marks"])
+            heads = np.flatnonzero(np.concatenate(
+                ([True], (docs[1:] != docs[:-1]) | (texts[1:] != texts[:-1]))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[heads]), pa.array(texts[heads]), T.packed(marks, np.append(heads, len(docs)))],
+                names=["doc_id", "text_key", "marks"])
 
-    return (entries.repartitionById(width, "part").mapInArrow(resolve, ANSWERS)
-            .groupBy("doc_id", "text_key").agg(F.collect_list("marks").alias("marks")))
+    return (entries.repartitionById(width, "part").mapInArrow(resolve, FOUND)
+            .repartitionById(width, "part").mapInArrow(gather, ANSWERS))
 
 
 def _marked(rows: pa.RecordBatch, column: str, first: np.ndarray) -> np.ndarray:
     """Marks count from each text's first item; True for the items they name."""
     out = np.zeros(first[-1], dtype=bool)
     for text, marks in enumerate(rows.column(column).to_pylist()):
-        for some in marks or ():
-            out[first[text] + np.frombuffer(some, np.uint32)] = True
+        if marks:
+            out[first[text] + np.frombuffer(marks, np.uint32)] = True
     return out
 
 
@@ -149,15 +158,22 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     count as earlier than each other.
     """
     width = T.shuffle_width(docs.sparkSession)
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")) \
-        .where("doc_id is not null and text is not null")
+    marks_column, key_column = T.unused_name(docs, "marks"), T.unused_name(docs, "text_key")
+    keyed = docs.withColumn(key_column, F.xxhash64("text"))
 
     def owners(rows: pa.RecordBatch, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(rows.column(c).to_numpy(zero_copy_only=False)[texts]
-                     for c in ("doc_id", "text_key"))
+        return tuple(rows.column(c).cast(pa.int64()).to_numpy()[texts] for c in ("doc_id", key_column))
+
+    def with_marks(answers: DataFrame) -> DataFrame:
+        # Both joins read the same columns, so Spark shuffles the texts for them once.
+        answers = answers.withColumnsRenamed({"text_key": key_column, "marks": marks_column})
+        return keyed.join(answers, ["doc_id", key_column], "left").select(*docs.columns, key_column, marks_column)
+
+    def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(batch.column("doc_id").is_valid()) for batch in batches)
 
     def symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (rows, data, bounds) in enumerate(text_slices(batches)):
+        for turn, (rows, data, bounds) in enumerate(text_slices(identified(batches))):
             words = split_words(data, bounds, SPACED)
             found = _looked_up(words.names, words.first, window)
             marks = np.arange(len(found.names)) - _symbol_bounds(found, len(rows))[found.texts]
@@ -166,10 +182,10 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 yield out
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (rows, data, bounds) in enumerate(text_slices(batches)):
+        for turn, (rows, data, bounds) in enumerate(text_slices(identified(batches))):
             words = split_words(data, bounds, SPACED)
             found = _looked_up(words.names, words.first, window)
-            shared = _marked(rows, "marks", _symbol_bounds(found, len(rows)))
+            shared = _marked(rows, marks_column, _symbol_bounds(found, len(rows)))
             starts = window_starts(words.first, window)
             starts = starts[~excluded(found, ~shared, window, len(words.names))[starts]]
             texts = np.searchsorted(words.first, starts, side="right") - 1
@@ -196,16 +212,10 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             yield T.with_arrays(rows.drop_columns([marks_column, key_column]), text=texts,
                                 n_words=np.diff(words.first), n_removed=lost)
 
-    shared = _answered(keyed.mapInArrow(symbols, ENTRIES), in_other_documents, width)
-    repeated = _answered(
-        keyed.join(shared, ["doc_id", "text_key"], "left").mapInArrow(windows, ENTRIES),
-        in_earlier_documents, width)
-    marks_column, key_column = T.unused_name(docs, "marks"), T.unused_name(docs, "text_key")
-    repeated = repeated.withColumnsRenamed({"text_key": key_column, "marks": marks_column})
-    joined = docs.withColumn(key_column, F.xxhash64("text")) \
-        .join(repeated, ["doc_id", key_column], "left") \
-        .select(*docs.columns, key_column, marks_column)
-    return joined.mapInArrow(
+    shared = _answered(keyed.select("doc_id", "text", key_column).mapInArrow(symbols, ENTRIES),
+                       in_other_documents, width)
+    repeated = _answered(with_marks(shared).mapInArrow(windows, ENTRIES), in_earlier_documents, width)
+    return with_marks(repeated).mapInArrow(
         cut, T.extended(docs.schema, "text string, n_words long, n_removed long"))
 
 
