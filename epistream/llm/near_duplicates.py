@@ -143,11 +143,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, least: float, weigh
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = T.stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
+    # What is looked up grows with the corpus, so these are sorted joins at any size.
+    known = T.stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         sets, "doc_id long, names binary, counts binary").dropDuplicates(["doc_id"]), "near-shingles")
     sides = [known.select(F.col("doc_id").alias(s), F.col("names").alias(f"names_{s}"),
                           F.col("counts").alias(f"counts_{s}")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(similar, "a long, b long")
+    return pairs.join(sides[0].hint("merge"), "a").join(sides[1].hint("merge"), "b").mapInArrow(similar, "a long, b long")
 
 
 def similarity(names_a: np.ndarray, names_b: np.ndarray, counts_a: np.ndarray, counts_b: np.ndarray,
