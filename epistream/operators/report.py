@@ -24,23 +24,19 @@ def report_html(report_date: Column, new_cases: Column, new_deaths: Column,
     Counts carry comma thousands separators (NULL prints 'n/a'); each top
     country is one '<name>: +<count> new cases' line with the name escaped.
     """
-    lines = F.transform(
+    ranking = F.array_join(F.transform(
         top_countries,
-        lambda e: F.concat(
-            F.lit("<li>"), html_escape(F.coalesce(e["country_name"], F.lit(""))),
-            F.lit(": +"), grouped_count(e["new_cases"]), F.lit(" new cases</li>"),
-        ),
-    )
+        lambda e: F.concat(html_escape(F.coalesce(e["country_name"], F.lit(""))), F.lit(": +"),
+                           grouped_count(e["new_cases"]), F.lit(" new cases")),
+    ), "<br>\n")
+    figures = F.concat(*(
+        F.concat(F.lit(f"<tr><th align=\"left\">{label}</th><td align=\"right\">"), grouped_count(count),
+                 F.lit("</td></tr>\n"))
+        for label, count in (("confirmed", new_cases), ("died", new_deaths), ("recovered", new_recoveries))))
     return F.concat(
-        F.lit("<h2>Case Count Daily Update Report</h2>\n<p><strong>Report Date:</strong> "),
-        F.coalesce(result_time(report_date), F.lit("n/a")),
-        F.lit("</p>\n<h3>Global Daily Numbers:</h3>\n<ul>\n<li>New Cases: "),
-        grouped_count(new_cases),
-        F.lit("</li>\n<li>New Deaths: "), grouped_count(new_deaths),
-        F.lit("</li>\n<li>New Recoveries: "), grouped_count(new_recoveries),
-        F.lit("</li>\n</ul>\n<h3>Top 3 Countries (New Cases):</h3>\n<ul>\n"),
-        F.array_join(lines, "\n"),
-        F.lit("\n</ul>"),
+        F.lit("<table>\n<caption>World, newly reported as of "),
+        F.coalesce(result_time(report_date), F.lit("n/a")), F.lit("</caption>\n"), figures,
+        F.lit("</table>\n<p>Steepest rises on record<br>\n"), ranking, F.lit("</p>"),
     )
 
 
