@@ -13,9 +13,10 @@ def slug(name: Column) -> Column:
     """URL slug of an area name: lower case, each space turned into '-'.
 
     Accents, apostrophes, brackets, commas and other white space stay as
-    they are, so the slug of a slug is itself.
+    they are, so the slug of a slug is itself. Letters are lowered one by one:
+    a capital sigma becomes the same letter at the end of a word as within.
     """
-    return F.replace(F.lower(name), F.lit(" "), F.lit("-"))
+    return F.replace(F.lower(F.replace(name, F.lit("Σ"), F.lit("σ"))), F.lit(" "), F.lit("-"))
 
 
 def result_time(ts: Column) -> Column:

@@ -80,7 +80,7 @@ def test_continent_dictionary_is_complete():
 
 @pytest.mark.parametrize("name,expected", [
     ("Côte d'Ivoire", "côte-d'ivoire"), ("Korea (South)", "korea-(south)"),
-    ("Dulliska, Lower", "dulliska,-lower"), ("UPPER Case ", "upper-case-"), ("a\tb", "a\tb"),
+    ("Dulliska, Lower", "dulliska,-lower"), ("UPPER Case ", "upper-case-"), ("a\tb", "a\tb"), ("ΑΣ ΒΣ", "ασ-βσ"),
 ])
 def test_slug(spark, name, expected):
     got = _one_col(spark, [name]).select(slug(F.col("x")).alias("s"), slug(slug(F.col("x"))).alias("ss")).first()
