@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -27,8 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only when neither is set, as in local tests, a
-    fresh folder is created and registered on the context.
+    checkpoint directory). Only a session that runs in one process may go
+    without: it gets a fresh local folder, registered on the context. On a
+    cluster each executor would write to a disk of its own, so that raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="epistream-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
