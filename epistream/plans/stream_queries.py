@@ -123,7 +123,7 @@ def stream_bounded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals kept in per-area streaming state, as emitted."""
+    """Running totals kept in per-area streaming state, with late days counted in."""
     ensure_utc(spark)
     root = fresh_folder(spark, "stream-running-totals")
     daily = table_stream(spark, tables_dir, "daily_counts")
@@ -136,4 +136,4 @@ def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = SK.read_batches(spark, f"{root}/out", "running_totals")
     if batches is None:
         return spark.createDataFrame([], ST.TOTALS_SCHEMA)
-    return batches.drop("batch_id")
+    return ST.latest_totals(batches)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -53,42 +55,43 @@ TOTALS_SCHEMA = (
     "new_confirmed long, new_deaths long, new_recovered long, "
     "total_confirmed long, total_deaths long, total_recovered long"
 )
-STATE_SCHEMA = "last_time timestamp, total_confirmed long, total_deaths long, total_recovered long"
+STATE_SCHEMA = "days binary"
 _KINDS = ["confirmed", "deaths", "recovered"]
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Extend one area's running totals with the days it has not seen yet.
+    """Merge an area's new rows into its days and emit every day whose totals changed.
 
-    A micro-batch reaches this function unsorted and possibly in chunks, so
-    the rows are sorted by day and load; repeated loads of a day keep the
-    last one. Days at or before the last day already counted are skipped: a
-    late correction needs the batch recomputation of running totals.
+    The state holds one row for each day, the one loaded last. A late or revised
+    day changes the totals of all days after it, so those are emitted again.
+    Counts arrive as decimals, since pandas would turn integers with gaps into
+    floating point.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
+    fresh = pd.concat(list(batches), ignore_index=True)
+    known = pickle.loads(state.get[0]) if state.exists else None
+    rows = fresh if known is None else pd.concat([known, fresh], ignore_index=True)
     rows = rows.sort_values(["report_time", "loaded_at", "count_id"], kind="stable")
-    rows = rows.drop_duplicates("report_time", keep="last")
-    if state.exists:
-        last_time, *base = state.get
-        if last_time is not None:
-            rows = rows[rows["report_time"] > pd.Timestamp(last_time)]
+    rows = rows.drop_duplicates("report_time", keep="last").reset_index(drop=True)
+    state.update((pickle.dumps(rows),))
+    if known is not None:
+        merged = rows[["report_time", "count_id"]].merge(
+            known[["report_time", "count_id"]], how="left", indicator=True)
+        changed = merged["_merge"] == "left_only"
+        if not changed.any():
+            return
+        since = int(changed.idxmax())
     else:
-        first = rows.iloc[0] if len(rows) else None
-        base = [
-            0 if first is None or pd.isna(first[f"balance_{k}"]) else int(first[f"balance_{k}"])
-            for k in _KINDS
-        ]
-    if rows.empty:
-        return
-    out = rows[["count_id", "country_code", "country_name", "report_time",
-                "new_confirmed", "new_deaths", "new_recovered"]].copy()
-    totals = []
-    for k, start in zip(_KINDS, base):
-        running = rows[f"new_{k}"].fillna(0).astype("int64").cumsum() + int(start)
-        out[f"total_{k}"] = running.to_numpy()
-        totals.append(int(running.iloc[-1]))
-    state.update((rows["report_time"].max().to_pydatetime(), *totals))
-    yield out
+        since = 0
+    out = rows[["count_id", "country_code", "country_name", "report_time"]].copy()
+    for kind in _KINDS:
+        counts = [None if pd.isna(n) else int(n) for n in rows[f"new_{kind}"]]
+        opening = rows[f"balance_{kind}"].iloc[0]
+        out[f"new_{kind}"] = pd.Series(counts, dtype="Int64")
+        out[f"total_{kind}"] = pd.Series(
+            list(accumulate((n or 0 for n in counts), initial=0 if pd.isna(opening) else int(opening)))[1:],
+            dtype="Int64")
+    columns = [c.split()[0] for c in TOTALS_SCHEMA.split(", ")]
+    yield out.loc[since:, columns]
 
 
 def running_totals_stream(daily: DataFrame, balances: DataFrame) -> DataFrame:
@@ -96,13 +99,15 @@ def running_totals_stream(daily: DataFrame, balances: DataFrame) -> DataFrame:
 
     ``daily`` is a stream of daily counts; ``balances`` a static table of
     opening balances joined to it (stream-static left join). Each area is a
-    state key holding its last counted day and its three totals; the state
-    function runs on the executors through Arrow batches. Use append mode.
+    state key holding its days, so its size is the area's history, not the
+    number of messages. Late days correct all later totals: the newest batch's
+    row of an area and day is the valid one (``latest_totals``). Use append mode.
     """
-    timed = daily.where(F.col("report_time").isNotNull())
+    timed = daily.where(F.col("report_time").isNotNull()).withColumns(
+        {f"new_{k}": F.col(f"new_{k}").cast("decimal(20,0)") for k in _KINDS})
     opening = balances.select(
         F.col("country_code").alias("_bal_code"),
-        *[F.col(f"total_{k}").alias(f"balance_{k}") for k in _KINDS],
+        *[F.col(f"total_{k}").cast("decimal(20,0)").alias(f"balance_{k}") for k in _KINDS],
     )
     joined = timed.join(opening, timed["country_code"] == opening["_bal_code"], "left").drop("_bal_code")
     return joined.groupBy("country_code").applyInPandasWithState(
@@ -110,6 +115,11 @@ def running_totals_stream(daily: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
+def latest_totals(batches: DataFrame) -> DataFrame:
+    """The valid totals among published batches (with ``batch_id``)."""
+    return A.latest_per_key(batches, ["country_code", "report_time"], ["batch_id"]).drop("batch_id")
+
+
 MONTHLY_KEY = ["country_code", "country_name", "window_start"]
 
 

@@ -132,13 +132,14 @@ def test_per_area_state_equals_batch_running_totals(spark, tmp_path):
     def t(day):
         return dt.datetime(2020, 1, day)
 
-    # Made-up daily counts delivered in three micro-batches, in day order,
-    # with a reload of day 2 inside the second batch.
+    # Made-up daily counts delivered in four micro-batches, with a reload
+    # of day 2 inside the second and late first days in the last.
     batches = [
         [(1, "VN", "Vietnam", t(1), 100, 2, 40, t(2)), (2, "AM", "Armenia", t(1), 5, None, 1, t(2))],
         [(3, "VN", "Vietnam", t(2), 999, 9, 9, t(3)), (4, "VN", "Vietnam", t(2), 250, 5, 125, t(4)),
          (5, "AM", "Armenia", t(2), 7, 1, 1, t(3))],
         [(6, "VN", "Vietnam", t(3), None, 25, 575, t(5)), (7, "XK", "Kosovo", t(3), 3, 0, 0, t(5))],
+        [(8, "AM", "Armenia", t(1), 50, 1, 1, t(9)), (9, "XK", "Kosovo", t(1), 2**60 + 1, None, 1, t(9))],
     ]
     source = str(tmp_path / "daily")
     for rows in batches:
@@ -150,7 +151,7 @@ def test_per_area_state_equals_batch_running_totals(spark, tmp_path):
         "append", J.Trigger(available_now=True),
     )
     J.run_until_drained([query])
-    got = SK.read_batches(spark, str(tmp_path / "out"), "totals").drop("batch_id")
+    got = ST.latest_totals(SK.read_batches(spark, str(tmp_path / "out"), "totals"))
     all_rows = spark.createDataFrame([r for b in batches for r in b], DAILY)
     want = TT.running_totals(all_rows, balances)
     assert_same_frames(got, want)
