@@ -76,6 +76,19 @@ def is_json_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
+def sole_json_object(text: Column) -> Column:
+    """The text as a variant when it is exactly one JSON object, else NULL.
+
+    A JSON reader stops after the first value and would pass over text behind
+    it. So the text is read as the first item of an array whose second item is
+    the text's own hash: anything behind the object takes that place.
+    """
+    mark = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    first = F.try_variant_get(items, "$[0]", "variant")
+    return F.when((F.try_variant_get(items, "$[1]", "bigint") == mark) & is_json_object(first), first)
+
+
 def _decode_field(parsed: Column, key: str, data_type: T.DataType) -> Column:
     path = f"$.{key}"
     if isinstance(data_type, T.TimestampType):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epistream import schemas as S
 from epistream.functions.rates import spread_growth
-from epistream.operators.enrich import area_continent_of, with_continent
+from epistream.operators.enrich import area_country, continent_of, with_continent
 
 WEEK = "7 days"
 MONTH = "30 days"
@@ -38,10 +38,13 @@ def global_metrics(parsed: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep, for each key (NULL as one value), the row that is greatest in ``order``.
 
-    Expressed as ``max_by`` over a struct so it aggregates partially before
-    the shuffle; rows of a hot key never gather in one task.
+    ``max_by`` aggregates partially before the shuffle, so rows of a hot key
+    never gather in one task. With a single, never-null order column and
+    numeric payload it runs as a hash aggregate; unused columns are pruned.
     """
     payload = [c for c in df.columns if c not in keys]
+    if len(order) == 1:
+        return df.groupBy(*keys).agg(*[F.max_by(c, order[0]).alias(c) for c in payload]).select(*df.columns)
     ordering = F.struct(*[F.col(c) for c in order])
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), ordering).alias("_best")
     picked = df.groupBy(*keys).agg(best)
@@ -88,7 +91,8 @@ def continent_weekly(rated: DataFrame, window: str = WEEK, start_offset: str | N
         source = rated
     timed = _timed(source)
     if by_area_prefix:
-        located = timed.withColumn("continent", area_continent_of(F.col("country_code")))
+        located = timed.withColumn("_country", area_country(F.col("country_code"))) \
+            .withColumn("continent", continent_of(F.col("_country")))
     else:
         located = with_continent(timed)
     agg = (

@@ -32,16 +32,15 @@ def parse_feed(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("m
     input alike: it is a narrow projection and a one-row generator.
     """
     carried = [c for c in keep if c in raw.columns]
-    # Split once into an array, then pick the fields from it. The fields
-    # come out of a one-row generator (inline of a one-element array): a
-    # later filter on a parsed field, such as "has an event time", cannot be
-    # pushed beneath it and re-run the split inside the filter. Filters on
-    # carried log columns still reach the scan.
-    tokens = raw.select(*carried, _tokens(decode_utf8(F.col(value))).alias("_tokens"))
-    fields = F.struct(
-        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)]
-    )
-    return tokens.select(*carried, F.inline(F.array(fields)))
+    # Split once, then pick the fields from the tokens. The tokens come out of
+    # a one-row generator: a filter on a parsed field cannot be pushed beneath
+    # it and run the split again. The fields are plain columns above it, so
+    # only those that a query uses are parsed. Filters on carried log columns
+    # still reach the scan.
+    tokens = raw.select(*carried, F.explode(F.array(_tokens(decode_utf8(F.col(value))))).alias("_tokens"))
+    return tokens.select(
+        *carried,
+        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)])
 
 
 def _reason(value: Column, n_tokens: Column, parsed: dict[str, Column]) -> Column:

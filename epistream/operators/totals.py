@@ -75,6 +75,21 @@ def global_rollup(totals: DataFrame) -> DataFrame:
     )
 
 
+def feed_rows(totals: DataFrame) -> DataFrame:
+    """Running totals shaped like the parsed feed, each with the world counts of its day.
+
+    The world counts are one row per day, joined by the day.
+    """
+    world = global_rollup(totals).select(
+        F.col("report_time").alias("extracted_timestamp"),
+        *[F.col(f"{span}_{k}").alias(f"global_{span}_{k}") for span in ("new", "total") for k, _ in KINDS])
+    areas = totals.select(
+        "country_code", "country_name", "report_time", F.col("report_time").alias("extracted_timestamp"),
+        slug(F.col("country_name")).alias("country_slug"),
+        *[F.col(f"{span}_{k}").alias(f"country_{span}_{k}") for span in ("new", "total") for k, _ in KINDS])
+    return areas.join(world, "extracted_timestamp")
+
+
 def country_slugs(daily: DataFrame) -> DataFrame:
     """Each distinct area name with its URL slug."""
     names = daily.select("country_name").distinct()

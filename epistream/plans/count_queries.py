@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epistream.operators import totals as TT
-from epistream.session import ensure_utc
+from epistream.session import ensure_utc, output_folder
 from epistream.sources import snapshots as SN
-from epistream.sources.feed import read_table, spread_narrow_scan
+from epistream.sources.feed import read_table, spread_scan
+from epistream.sources.versions import write_version
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +28,29 @@ def global_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_counts_to_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One nested summary document per report day."""
-    return TT.daily_snapshots(running_totals(spark, tables_dir))
+    """One nested summary document per report day, as stored in the snapshot topic."""
+    documents = TT.daily_snapshots(running_totals(spark, tables_dir))
+    return spark.read.parquet(write_version(documents, output_folder(spark, "daily_snapshots")))
+
+
+def daily_counts_to_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts turned into the published feed: one message per area and day.
+
+    The running totals are stored once; the daily summary documents and the
+    messages are built from them and published.
+    """
+    root = output_folder(spark, "daily_feed")
+    totals = spark.read.parquet(write_version(running_totals(spark, tables_dir), f"{root}/totals"))
+    write_version(TT.daily_snapshots(totals), f"{root}/snapshots")
+    rows = TT.feed_rows(totals)
+    messages = rows.select("country_code", "report_time", SN.encode_feed(rows).alias("value"))
+    return published_messages(spark, messages, f"{root}/feed")
+
+
+def published_messages(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Publish feed messages as a new version of a feed folder and read them back as text."""
+    stored = spark.read.parquet(SN.publish_feed_messages(messages, root))
+    return stored.withColumn("value", F.col("value").cast("string"))
 
 
 def current_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +66,7 @@ def country_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return spread_narrow_scan(read_table(spark, tables_dir, "snapshot_docs"))
+    return spread_scan(read_table(spark, tables_dir, "snapshot_docs"))
 
 
 def flatten_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,5 +75,12 @@ def flatten_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetched summary documents encoded as delimited feed messages."""
-    return SN.snapshot_feed_messages(snapshot_docs(spark, tables_dir))
+    """Fetched summary documents encoded as delimited feed messages, as published."""
+    messages = SN.snapshot_feed_messages(snapshot_docs(spark, tables_dir))
+    return published_messages(spark, messages, output_folder(spark, "snapshot_feed"))
+
+
+def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched documents that give no feed rows, stored apart with the reason."""
+    _, aside = SN.split_snapshots(snapshot_docs(spark, tables_dir), output_folder(spark, "snapshot_quarantine"))
+    return spark.read.parquet(aside).select("doc_id", "fetched_at", "reason")

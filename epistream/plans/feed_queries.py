@@ -16,17 +16,18 @@ from epistream.operators import enrich as E
 from epistream.operators import lateness as LT
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
-from epistream.session import ensure_utc, fresh_folder
+from epistream.operators import trends as TR
+from epistream.session import ensure_utc, output_folder
 from epistream.sources import landing as LD
 from epistream.schemas import TOPIC_WEEKLY
-from epistream.sources.feed import read_table, spread_narrow_scan
-from epistream.streaming.sinks import publish_to_folder
+from epistream.sources.feed import read_table, spread_scan
+from epistream.sources.versions import write_version
 
 
 def feed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw message log, spread over the cores when it arrives in few splits."""
+    """The raw message log."""
     ensure_utc(spark)
-    return spread_narrow_scan(read_table(spark, tables_dir, "feed_log"))
+    return spread_scan(read_table(spark, tables_dir, "feed_log"))
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def rated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed messages with the first failing check."""
-    return P.quarantined(feed_log(spark, tables_dir))
+    """Malformed messages, stored apart with the first failing check; clean ones are passed on."""
+    _, aside = LD.split_quarantine(feed_log(spark, tables_dir), output_folder(spark, "feed_quarantine"))
+    return spark.read.parquet(aside)
 
 
 def continent_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,13 +54,12 @@ def continent_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_feed_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the rated feed partitioned by event date, then read the table back.
 
-    The table is written to a fresh folder under the checkpoint root.
+    A rerun replaces the table.
     """
     rated = rated_feed(spark, tables_dir)
-    root = fresh_folder(spark, "feed-by-date")
-    LD.land_feed_by_date(rated, root)
+    version = LD.land_feed_by_date(rated, output_folder(spark, "feed_by_date"))
     schema = LD.with_event_date(rated).schema
-    return LD.read_feed_by_date(spark, root, schema).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
 
 
 def country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,5 +151,25 @@ def encode_weekly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "country_code", "country_name", "window_start",
         encode_message(TOPIC_WEEKLY).alias("value"),
     )
-    publish_to_folder(messages, fresh_folder(spark, "topics"), TOPIC_WEEKLY)
-    return messages
+    return spark.read.parquet(write_version(messages, output_folder(spark, f"topics/{TOPIC_WEEKLY}")))
+
+
+def trailing_week_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths of the seven days up to each observation, against the seven before."""
+    return TR.trailing_week_trend(parse_feed(spark, tables_dir))
+
+
+def cumulative_count_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose cumulative counts do not follow from the one before them."""
+    return TR.cumulative_count_breaks(parse_feed(spark, tables_dir))
+
+
+def ordered_weekly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of new cases from the first to the last reported day of each country week."""
+    return TR.ordered_weekly_growth(parse_feed(spark, tables_dir))
+
+
+def daily_counts_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the registry's daily counts and the feed agree, differ or miss each other."""
+    registry = read_table(spark, tables_dir, "feed_daily_counts")
+    return TR.reconcile(registry, parse_feed(spark, tables_dir))

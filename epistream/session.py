@@ -53,6 +53,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a job's stored output: the same in every run, so a rerun replaces it.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, which all executors share.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/epistream/{name}"
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

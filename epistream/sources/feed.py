@@ -12,6 +12,7 @@ _SCHEMAS = {
     "feed_log": S.FEED_LOG_SCHEMA,
     "result_log": S.RESULT_LOG_SCHEMA,
     "daily_counts": S.DAILY_COUNTS_SCHEMA,
+    "feed_daily_counts": S.DAILY_COUNTS_SCHEMA,
     "opening_balances": S.OPENING_BALANCES_SCHEMA,
     "snapshot_docs": S.SNAPSHOT_DOCS_SCHEMA,
 }
@@ -27,18 +28,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
+# Session setting: the number of tasks to spread raw rows over before parsing.
+SPREAD_SETTING = "epistream.scan.spread"
 
-    Parsing the feed is CPU-bound (regular expressions per token). A large
-    table already arrives in many splits and is returned unchanged; a table
-    stored as a few large row groups would otherwise be parsed by a handful
-    of tasks, so its raw rows are redistributed round-robin first.
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread raw rows over as many tasks as the session setting asks for, if it is set.
+
+    Parsing the feed is CPU-bound. A large table arrives in many splits and
+    needs no such shuffle; set it for tables stored as a few large row groups.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
@@ -54,17 +55,14 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
         return reader.parquet(path)
-    # A single file is one micro-batch read by as few tasks as it has row
-    # groups; spread its rows over the cores before the per-row parsing.
     parent, _, base = path.rstrip("/").rpartition("/")
-    stream = reader.option("pathGlobFilter", base).parquet(parent)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return reader.option("pathGlobFilter", base).parquet(parent)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """An input table of a tables folder, read as a stream."""
-    return read_table_stream(spark, table_path(tables_dir, name), name, max_files_per_trigger)
+    return spread_scan(read_table_stream(spark, table_path(tables_dir, name), name, max_files_per_trigger))
 
 
 def text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

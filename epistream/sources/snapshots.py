@@ -1,10 +1,11 @@
 """Summary documents: flattening them into feed rows and encoding the feed.
 
 A summary document is ``{"Global": {...}, "Countries": [{...}, ...]}``. Each
-body is parsed once into a VARIANT and navigated with ``try_variant_get``,
-all JVM-side. Only JSON integers count as counts: a count written as a
-string, a fraction or null gives NULL. Bodies that are not an object with a
-Countries array (a not-ready message, cut-off text) give no rows.
+body is first cut into the text of its world counts and of each country
+element, whatever its size; those small texts are then read as VARIANTs. Only
+JSON integers count as counts: a count written as a string, a fraction or null
+gives NULL. Bodies that are not exactly one object with a Countries array (a
+not-ready message, cut-off text) give no rows and can be set aside with a reason.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream import schemas as S
-from epistream.functions.codec import is_json_object
 from epistream.functions.parsing import iso_timestamp
 from epistream.functions.text import snapshot_time
 from epistream.sources.versions import write_version
@@ -50,6 +50,56 @@ def json_text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+# The parts of a document, left as JSON text, and the mark put behind it.
+_PARTS = "array<struct<Global: string, Countries: array<string>, mark: bigint>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def document_parts(body: Column) -> Column:
+    """World counts and country elements of a body as JSON texts (``Global``, ``Countries``).
+
+    NULL unless the body is exactly one JSON object. A reader would pass over
+    text behind the object, so the body is read as the first item of an array
+    that ends with the body's hash: only then is the hash the second item.
+    """
+    mark = F.xxhash64(body)
+    items = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]")), _PARTS, _STRICT)
+    return F.when(F.get(items, 1)["mark"] == mark, F.get(items, 0))
+
+
+def with_snapshot_reason(docs: DataFrame, body: str = "body") -> DataFrame:
+    """The documents with ``reason``, why one gives no feed rows (NULL where it gives some).
+
+    The first that holds: not_json (not exactly one JSON object), not_ready (a
+    message instead of countries), no_countries (no array of countries),
+    no_elements (the array is empty or holds only nulls).
+    """
+    keys = F.json_object_keys(F.col(body))
+    countries = F.col("_parts.Countries")
+    reason = (
+        F.when(F.col("_parts").isNull(), "not_json")
+        .when(countries.isNull() & F.array_contains(keys, "message") & ~F.array_contains(keys, "Countries"),
+              "not_ready")
+        .when(countries.isNull(), "no_countries")
+        .when(F.forall(countries, lambda e: e.isNull()), "no_elements")
+    )
+    # The one-row generator keeps filters on the reason from parsing the body again.
+    parts = docs.select("*", F.explode(F.array(document_parts(F.col(body)))).alias("_parts"))
+    return parts.select(*docs.columns, F.explode(F.array(reason)).alias("reason"))
+
+
+def split_snapshots(docs: DataFrame, root: str) -> tuple[str, str]:
+    """Write documents that give feed rows unchanged, and the others with their reason.
+
+    They go to new versions of ``<root>/clean`` and ``<root>/quarantine``,
+    whose folders are returned. Each document is in one of them, once.
+    """
+    judged = with_snapshot_reason(docs)
+    clean = write_version(judged.where("reason is null").drop("reason"), f"{root}/clean")
+    return clean, write_version(judged.where("reason is not null"), f"{root}/quarantine")
+
+
 def flatten_snapshot(docs: DataFrame, body: str = "body") -> DataFrame:
     """One feed-shaped row per element of each document's Countries array.
 
@@ -57,17 +107,19 @@ def flatten_snapshot(docs: DataFrame, body: str = "body") -> DataFrame:
     row; an element repeated within a document gives two rows. Works on
     batch and streaming input.
     """
-    parsed = docs.select("doc_id", "fetched_at", F.try_parse_json(F.col(body)).alias("_doc"))
-    objects = parsed.where(is_json_object(F.col("_doc")))
-    countries = F.try_variant_get(F.col("_doc"), "$.Countries", "array<variant>")
-    exploded = objects.select(
-        "doc_id", "fetched_at", "_doc", F.posexplode(countries).alias("entry_pos", "_e")
-    ).where(F.col("_e").isNotNull() & ~F.is_variant_null(F.col("_e")))
+    parts = docs.select("doc_id", "fetched_at", F.explode(F.array(document_parts(F.col(body)))).alias("_parts"))
+    texts = parts.select(
+        "doc_id", "fetched_at", F.col("_parts.Global").alias("_world"),
+        F.posexplode("_parts.Countries").alias("entry_pos", "_text"),
+    ).where(F.col("_text").isNotNull())
+    exploded = texts.select(
+        "doc_id", "fetched_at", "entry_pos",
+        F.try_parse_json("_world").alias("_doc"), F.try_parse_json("_text").alias("_e"))
     doc, element = F.col("_doc"), F.col("_e")
     columns = []
     for name, kind in S.FEED_FIELDS:
         if name in GLOBAL_FIELDS:
-            columns.append(json_integer(doc, f"$.Global.{GLOBAL_FIELDS[name]}").alias(name))
+            columns.append(json_integer(doc, f"$.{GLOBAL_FIELDS[name]}").alias(name))
         elif kind == S.COUNT:
             columns.append(json_integer(element, f"$.{COUNTRY_FIELDS[name]}").alias(name))
         elif kind == S.TEXT:
@@ -133,11 +185,9 @@ def snapshot_feed_messages(docs: DataFrame) -> DataFrame:
     return flat.select("doc_id", "entry_pos", encode_feed(flat).alias("value"))
 
 
-def publish_feed_messages(messages: DataFrame, path: str) -> None:
-    """Append feed messages to a feed-log folder (bytes, in fetch order)."""
-    messages.select(
-        "doc_id", "entry_pos", F.encode(F.col("value"), "UTF-8").alias("value")
-    ).write.mode("append").parquet(path)
+def publish_feed_messages(messages: DataFrame, root: str) -> str:
+    """Write feed messages, as bytes beside their keys, as a new version of a feed folder."""
+    return write_version(messages.withColumn("value", F.encode(F.col("value"), "UTF-8")), root)
 
 
 def publish_feed_messages_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
