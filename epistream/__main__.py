@@ -25,15 +25,20 @@ def _catalog() -> dict:
              "global_metrics", "continent_weekly", "continent_weekly_dedup", "area_continent_weekly", "late_message_profile",
              "country_weekly", "country_monthly", "top_countries", "top_countries_per_window",
              "latest_by_country", "latest_global", "positive_cases", "top_new_cases",
-             "top_new_cases_per_date", "encode_weekly_messages", "land_feed_by_date"],
+             "top_new_cases_per_date", "encode_weekly_messages", "land_feed_by_date",
+             "trailing_week_trend", "cumulative_count_breaks", "ordered_weekly_growth",
+             "daily_counts_feed_reconciliation"],
         CQ: ["running_totals", "global_rollup", "daily_counts_to_snapshots", "current_summary",
-             "country_slug", "flatten_snapshot", "snapshot_feed_job"],
+             "country_slug", "flatten_snapshot", "snapshot_feed_job", "snapshot_quarantine",
+             "daily_counts_to_feed_job"],
         RQ: ["land_global_table", "land_country_table", "land_weekly_table", "land_continent_table",
              "land_top_countries_table", "register_result_tables", "result_table_audit",
-             "scan_delimited_results", "digest_per_date", "daily_report_job"],
+             "scan_delimited_results", "digest_per_date", "daily_report_job", "land_results_job",
+             "published_week_revisions", "feed_to_report_job"],
         SQ: ["case_stream_job", "stream_country_metrics", "stream_global_metrics",
              "stream_continent_weekly", "stream_country_weekly", "stream_top_countries",
-             "stream_weekly_update_mode", "stream_bounded_distinct", "stream_running_totals"],
+             "stream_weekly_update_mode", "stream_bounded_distinct", "stream_running_totals",
+             "case_stream_restart"],
     }
     return {name: getattr(module, name) for module in modules for name in names[module]}
 
@@ -85,6 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("epistream-stream", rocksdb_state=args.rocksdb)
     if args.feed_folder:
         raw = read_table_stream(spark, args.feed_folder, "feed_log")
+        if not (args.folder_sink or args.kafka):
+            parser.error("give --folder-sink or --kafka for the results")
     elif args.kafka:
         raw = kafka_feed_stream(spark, args.kafka, args.feed_topic)
     else:

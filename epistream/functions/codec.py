@@ -71,6 +71,11 @@ def encode_result(df: DataFrame, topic: str) -> DataFrame:
     return df.select(encode_message(topic).alias("value"))
 
 
+def with_message(df: DataFrame, topic: str) -> DataFrame:
+    """A result DataFrame with its topic's messages beside its own columns."""
+    return df.withColumn("value", encode_message(topic))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when a parsed variant is a JSON object."""
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))

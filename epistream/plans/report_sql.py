@@ -72,3 +72,14 @@ UNION ALL SELECT 'Top Countries Metrics', CAST(count(*) AS BIGINT)
   FROM ({LAND_TOP_COUNTRIES_TABLE_SQL})
 UNION ALL SELECT 'Weekly Metrics', CAST(count(*) AS BIGINT) FROM ({LAND_WEEKLY_TABLE_SQL})
 UNION ALL SELECT 'Continent Metrics', CAST(count(*) AS BIGINT) FROM ({LAND_CONTINENT_TABLE_SQL})"""
+
+PUBLISHED_WEEK_REVISIONS_SQL = f"""
+WITH d AS (
+  SELECT *, row_number() OVER week AS n, lag(weekly_new_cases) OVER week AS before
+  FROM ({_decoded(S.TOPIC_WEEKLY, 'weekly_metrics')})
+  WINDOW week AS (PARTITION BY country_code, country_name, window_start ORDER BY msg_id)),
+r AS (SELECT *, n > 1 AND weekly_new_cases IS DISTINCT FROM before AS revised FROM d)
+SELECT country_code, country_name, window_start, first(weekly_new_cases ORDER BY msg_id) AS first_new_cases,
+  last(weekly_new_cases ORDER BY msg_id) AS last_new_cases,
+  count(*) FILTER (revised) AS n_revisions, last(batch_id ORDER BY msg_id) FILTER (revised) AS last_revised_batch
+FROM r GROUP BY country_code, country_name, window_start"""

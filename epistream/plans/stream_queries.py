@@ -9,19 +9,22 @@ default trigger against the Kafka feed and publish to Kafka topics.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epistream import schemas as S
-from epistream.functions.codec import decode_columns, encode_result
+from epistream.functions.codec import decode_columns, with_message
 from epistream.operators.aggregates import latest_per_key
 from epistream.plans import feed_queries as FQ
 from epistream.session import ensure_utc, fresh_folder
-from epistream.sources.feed import read_table, table_stream
+from epistream.sources.feed import read_table, read_table_stream, spread_scan, table_stream
 from epistream.streaming import job as J
 from epistream.streaming import sinks as SK
 from epistream.streaming import state as ST
+from epistream.streaming.replay import replay
 
 
 def decode_messages(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
@@ -45,7 +48,7 @@ def _run(spark: SparkSession, tables_dir: str, topics: list[str], purpose: str,
 
 def _final_complete(spark: SparkSession, tables_dir: str, topic: str, batch_schema: T.StructType) -> DataFrame:
     topics_root = _run(spark, tables_dir, [topic], f"stream-{topic}")
-    return decode_messages(SK.read_last_batch(spark, topics_root, topic), topic, batch_schema)
+    return SK.read_last_batch(spark, topics_root, topic, batch_schema)
 
 
 def stream_country_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,42 +87,62 @@ def case_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.read_result_log(spark, topics_root)
 
 
+# The stored log is replayed in this many slices, each at least one micro-batch.
+SLICES = 4
+
+
+def _replayed(spark: SparkSession, tables_dir: str, purpose: str, topic: str, output_mode: str,
+              build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replay the feed into one result stream; return what it emitted, with ``batch_id``."""
+    ensure_utc(spark)
+    root = fresh_folder(spark, purpose)
+    log = read_table(spark, tables_dir, "feed_log")
+
+    def start():
+        stream = build(J.rated_stream(spread_scan(read_table_stream(spark, f"{root}/source", "feed_log"))))
+        return [SK.FolderSink(f"{root}/topics").start(
+            with_message(stream, topic), topic, f"{root}/checkpoints", output_mode, J.Trigger(available_now=True))]
+
+    replay(log, f"{root}/source", start, SLICES)
+    return SK.read_batches(spark, f"{root}/topics", topic)
+
+
 def stream_weekly_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly country metrics emitted in update mode, landed latest-per-week.
+    """Weekly country metrics emitted in update mode: the latest row of each week.
 
     Unlike complete mode, the 7-day watermark drops messages that arrive a
     week behind the newest event time seen in an earlier batch.
     """
-    ensure_utc(spark)
-    root = fresh_folder(spark, "stream-weekly-update")
-    rated = J.rated_stream(table_stream(spark, tables_dir, "feed_log"))
-    stream = encode_result(ST.weekly_update_stream(rated), S.TOPIC_WEEKLY)
-    query = SK.FolderSink(f"{root}/topics").start(
-        stream, S.TOPIC_WEEKLY, f"{root}/checkpoints/weekly", "update", J.Trigger(available_now=True)
-    )
-    J.run_until_drained([query])
-    messages = SK.read_topic(spark, f"{root}/topics", S.TOPIC_WEEKLY)
-    schema = FQ.country_weekly(spark, tables_dir).schema
-    decoded = messages.select(
-        "msg_id",
-        *decode_columns(F.try_parse_json(F.col("value")), S.TOPIC_WEEKLY, schema),
-    )
+    emitted = _replayed(spark, tables_dir, "stream-weekly-update", S.TOPIC_WEEKLY, "update", ST.weekly_update_stream)
     keys = ["country_code", "country_name", "window_start"]
-    return latest_per_key(decoded, keys, ["msg_id"]).select(*schema.fieldNames())
+    return latest_per_key(emitted.drop("value"), keys, ["batch_id"]).drop("batch_id")
 
 
 def stream_bounded_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct country observations with watermark-evicted state, in append mode."""
+    emitted = _replayed(spark, tables_dir, "stream-bounded-distinct", S.TOPIC_COUNTRY, "append",
+                        ST.bounded_country_metrics)
+    return emitted.drop("value", "batch_id")
+
+
+def run_with_restarts(spark: SparkSession, tables_dir: str, slices: int = SLICES) -> str:
+    """Run the five-stream job over the feed, stopped and restarted from its checkpoints after each slice."""
     ensure_utc(spark)
-    root = fresh_folder(spark, "stream-bounded-distinct")
-    rated = J.rated_stream(table_stream(spark, tables_dir, "feed_log"))
-    stream = encode_result(ST.bounded_country_metrics(rated), S.TOPIC_COUNTRY)
-    query = SK.FolderSink(f"{root}/topics").start(
-        stream, S.TOPIC_COUNTRY, f"{root}/checkpoints/country", "append", J.Trigger(available_now=True)
-    )
-    J.run_until_drained([query])
-    schema = FQ.country_metrics(spark, tables_dir).schema
-    return decode_messages(SK.read_topic(spark, f"{root}/topics", S.TOPIC_COUNTRY), S.TOPIC_COUNTRY, schema)
+    root = fresh_folder(spark, "case-stream-restart")
+
+    def start():
+        raw = spread_scan(read_table_stream(spark, f"{root}/source", "feed_log"))
+        return J.start_case_stream_job(
+            raw, SK.FolderSink(f"{root}/topics"), f"{root}/checkpoints", J.Trigger(available_now=True))
+
+    replay(read_table(spark, tables_dir, "feed_log"), f"{root}/source", start, slices)
+    return f"{root}/topics"
+
+
+def case_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly country output of a run that was stopped and restarted mid-feed."""
+    schema = FQ.country_weekly(spark, tables_dir).schema
+    return SK.read_last_batch(spark, run_with_restarts(spark, tables_dir), S.TOPIC_WEEKLY, schema)
 
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,14 +82,17 @@ def text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     )
 
 
+MAX_KAFKA_PARTITIONS = 100_000
+
+
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       min_partitions: int | None = None) -> DataFrame:
     """The feed topic as a stream shaped like the feed log.
 
     Subscribes from the earliest offset and tolerates offsets lost to
-    retention. The log position becomes ``msg_id`` and the broker time
-    ``publish_time``. ``min_partitions`` (default: the cluster's
+    retention. ``msg_id`` is made of the offset and the partition, since offsets
+    repeat between partitions; the broker time becomes ``publish_time``. ``min_partitions`` (default: the cluster's
     parallelism) splits large topic partitions into more read tasks, so the
     per-message parsing is spread even when the topic has few partitions.
     Needs the Kafka connector on the classpath.
@@ -104,7 +107,7 @@ def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .load()
     )
     return raw.select(
-        F.col("offset").alias("msg_id"),
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("value"),
     )

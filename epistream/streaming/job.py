@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epistream import schemas as S
-from epistream.functions.codec import encode_result
+from epistream.functions.codec import with_message
 from epistream.operators import aggregates as A
 from epistream.operators import enrich as E
 from epistream.operators import parse as P
@@ -81,13 +81,13 @@ RESULT_STREAMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def result_streams(raw: DataFrame, rated: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five result streams, each encoded as JSON messages (``value``).
+    """The five result streams, each with its JSON messages (``value``) beside the result columns.
 
     Pass ``rated`` (an already parsed and rated stream, such as the landed
     feed) to skip parsing the raw messages.
     """
     rated = rated_stream(raw) if rated is None else rated
-    return {topic: encode_result(build(rated), topic) for topic, build in RESULT_STREAMS.items()}
+    return {topic: with_message(build(rated), topic) for topic, build in RESULT_STREAMS.items()}
 
 
 @dataclass

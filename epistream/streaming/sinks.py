@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epistream import schemas as S
 from epistream.sources.versions import child_folders, committed_children
@@ -41,8 +42,8 @@ class KafkaSink:
 class FolderSink:
     """Publish each micro-batch of a topic as its own Parquet sub-folder.
 
-    Topics carry a ``value`` column of JSON messages; any other stream (such
-    as running totals) is written with its own columns.
+    Topics carry a ``value`` column of JSON messages. A stream's other columns
+    are written beside it, with their full precision.
     """
 
     def __init__(self, root: str):
@@ -161,8 +162,9 @@ def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
     )
 
 
-def read_last_batch(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """The messages of the last committed batch of a topic (the complete result).
+def read_last_batch(spark: SparkSession, root: str, topic: str,
+                    schema: T.StructType = T.StructType([T.StructField("value", T.StringType())])) -> DataFrame:
+    """The last committed batch of a topic (the complete result): its messages, or the columns of ``schema``.
 
     Walks back from the newest batch folder and stops at the first one with
     a committed attempt, so a long-running topic is not listed in full.
@@ -172,8 +174,8 @@ def read_last_batch(spark: SparkSession, root: str, topic: str) -> DataFrame:
     for batch_dir in sorted(batch_dirs, key=lambda name: int(name.split("=", 1)[1]), reverse=True):
         committed = committed_children(spark, f"{path}/{batch_dir}", "attempt=")
         if committed:
-            return spark.read.parquet(f"{path}/{batch_dir}/{committed[0]}").select("value")
-    return spark.createDataFrame([], "value string")
+            return spark.read.parquet(f"{path}/{batch_dir}/{committed[0]}").select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
 
 
 def read_result_log(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

@@ -32,11 +32,13 @@ def bounded_country_metrics(rated: DataFrame, delay: str = DISTINCT_DELAY) -> Da
     time its keys leave the state store. A row whose time lies more than
     ``delay`` behind the newest time seen in earlier batches is dropped as
     late, repeat or not (Spark judges late input against the previous
-    batch's watermark). Rows without a time are left out, since they could
-    never be evicted. Use append mode.
+    batch's watermark). Observations without a time also appear once; their
+    keys stay, as nothing tells when they are over. Use append mode.
     """
-    timed = rated.where(F.col(EVENT_TIME).isNotNull()).withWatermark(EVENT_TIME, delay)
-    return timed.dropDuplicates(A.COUNTRY_OBSERVATION).select(*A.COUNTRY_OBSERVATION)
+    rows = rated.select(*A.COUNTRY_OBSERVATION)
+    timed = rows.where(F.col(EVENT_TIME).isNotNull()).withWatermark(EVENT_TIME, delay)
+    untimed = rows.where(F.col(EVENT_TIME).isNull())
+    return timed.dropDuplicates(A.COUNTRY_OBSERVATION).union(untimed.dropDuplicates(A.COUNTRY_OBSERVATION))
 
 
 def weekly_update_stream(rated: DataFrame, delay: str = WEEK_DELAY) -> DataFrame:

@@ -23,6 +23,7 @@ def spark() -> SparkSession:
         .appName("epistream-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("epistream.scan.spread", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="epistream-test-ckpt-"))
         .getOrCreate()

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_log", "snapshot_docs", "daily_counts", "opening_balances", "result_log"]
+TABLES = ["feed_log", "snapshot_docs", "daily_counts", "feed_daily_counts", "opening_balances", "result_log"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -179,8 +179,7 @@ def test_published_daily_documents_read_back_one_per_file(spark, sf001, tmp_path
 def test_published_feed_messages_parse_like_the_documents(spark, sf001, tmp_path):
     messages = Q.snapshot_feed_job(spark, sf001)
     folder = str(tmp_path / "feed")
-    SN.publish_feed_messages(messages, folder)
-    back = spark.read.parquet(folder)
+    back = spark.read.parquet(SN.publish_feed_messages(messages, folder))
     assert back.count() == messages.count()
     parsed = P.parse_feed(back.withColumnRenamed("doc_id", "msg_id"), keep=("msg_id", "entry_pos"))
     flat = Q.flatten_snapshot(spark, sf001)
@@ -191,3 +190,42 @@ def test_published_feed_messages_parse_like_the_documents(spark, sf001, tmp_path
                                     "extracted_timestamp")
     got = parsed.join(want.select("msg_id", "entry_pos"), ["msg_id", "entry_pos"]).select(want.columns)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_documents_without_rows_are_set_aside_with_a_reason(spark, tmp_path):
+    # Made-up bodies, each with the reason it should get.
+    bodies = {
+        '{"Countries": [{"CountryCode": "AM"}]}': None,
+        ' {"Global": 5, "Countries": [null, {}]}\n': None,
+        '{"Countries": [{"CountryCode": "AM"}]} x': "not_json",
+        '{"Countries": [{"CountryCode": "AM"}]}]': "not_json",
+        '{"Countries": [{"CountryCode": "AM"': "not_json",
+        '[{"Countries": [1]}]': "not_json",
+        "": "not_json",
+        '{"message": "Data not ready. Please wait."}': "not_ready",
+        '{"message": "x", "Countries": null}': "no_countries",
+        '{"countries": [1]}': "no_countries",
+        '{"Countries": {"a": 1}}': "no_countries",
+        '{"Countries": []}': "no_elements",
+        '{"Countries": [null, null]}': "no_elements",
+    }
+    docs = spark.createDataFrame(
+        [(i, dt.datetime(2020, 1, 1), body) for i, body in enumerate(bodies)],
+        "doc_id long, fetched_at timestamp, body string")
+    clean, aside = SN.split_snapshots(docs, str(tmp_path))
+    got = {r.doc_id: r.reason for r in spark.read.parquet(aside).collect()}
+    assert got == {i: reason for i, reason in enumerate(bodies.values()) if reason}
+    assert {r.doc_id for r in SN.flatten_snapshot(docs).collect()} == {0, 1}
+    assert sorted(spark.read.parquet(clean).collect()) == sorted(docs.where("doc_id < 2").collect())
+
+
+def test_daily_feed_messages_parse_back_to_the_totals(spark, sf001):
+    messages = Q.daily_counts_to_feed_job(spark, sf001).where("size(split(value, ',')) = 16")
+    parsed = P.parse_feed(messages, keep=("report_time",))
+    totals = Q.running_totals(spark, sf001).where("country_name not like '%,%'")
+    got = parsed.selectExpr("country_code", "report_time", "country_new_confirmed", "country_total_recovered")
+    want = totals.select("country_code", "report_time", "new_confirmed", "total_recovered")
+    assert set(map(tuple, got.collect())) == set(map(tuple, want.collect()))
+    world = parsed.selectExpr("extracted_timestamp", "global_new_confirmed", "global_total_deaths").distinct()
+    rollup = Q.global_rollup(spark, sf001).select("report_time", "new_confirmed", "total_deaths")
+    assert set(map(tuple, world.collect())) <= set(map(tuple, rollup.collect()))

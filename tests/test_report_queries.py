@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from epistream import schemas as S
 from epistream.operators import report as RP
+from epistream.plans import feed_queries as FQ
 from epistream.plans import report_queries as Q
 from epistream.plans import report_sql as SQL
 from tests.oracle import assert_same_rows
@@ -18,6 +22,7 @@ CASES = [
     ("land_continent_table", SQL.LAND_CONTINENT_TABLE_SQL),
     ("land_top_countries_table", SQL.LAND_TOP_COUNTRIES_TABLE_SQL),
     ("result_table_audit", SQL.RESULT_TABLE_AUDIT_SQL),
+    ("published_week_revisions", SQL.PUBLISHED_WEEK_REVISIONS_SQL),
 ]
 
 
@@ -116,7 +121,12 @@ def test_delimited_tables_round_trip(spark, sf001, tmp_path):
 
     log = Q.result_log(spark, sf001)
     root = str(tmp_path / "rt")
-    Q.land_result_tables(spark, log, root, database="round_trip_test")
+    # Made up for the test: a name with edge spaces, quotes, a comma and a line break.
+    name = ' the "Old" Shire,\nupper part '
+    log = log.unionByName(log.where(f"topic = '{S.TOPIC_COUNTRY}'").limit(1).withColumn(
+        "value", F.lit(json.dumps({"Country_code": "XX", "Country_name": name, "Country_new_deaths": 1}))))
+    Q.land_result_tables(spark, log, root, "csv", "round_trip_test")
+    assert spark.table("round_trip_test.country_results").where(F.col("country_name") == name).count() == 1
     scanned = TB.scan_result_tables(spark, "round_trip_test")
     for name, land in RS.LANDERS.items():
         want = TB.conform(land(log), scanned[name].schema)
@@ -134,3 +144,27 @@ def test_register_result_tables_is_idempotent(spark, tmp_path):
     described = TB.describe_result_tables(spark, "idem_test").collect()
     assert len(described) == 40
     assert ("country_results", 6, "death_rate", "decimal(10,6)") in [tuple(r) for r in described]
+
+
+def test_landing_replaces_tables_and_accounts_for_dropped_messages(spark, tmp_path):
+    # Made-up messages: only the first and the last hold exactly one JSON object.
+    row = '{"Global_new_confirmed":5,"Extracted_timestamp":"2020-01-02 00:00:00"}'
+    values = [row, None, "", row + " x", row + row, row + "]", "[" + row + "]", row[:-1], "5", f" {row}\n"]
+    log = spark.createDataFrame(
+        [(i, S.TOPIC_GLOBAL, 0, v) for i, v in enumerate(values)] + [(99, "another_topic", 0, "x")],
+        "msg_id long, topic string, batch_id long, value string")
+    runs = [Q.land_result_tables(spark, log, str(tmp_path), database="landing_test").collect() for _ in range(2)]
+    assert sorted(runs[0]) == sorted(runs[1])
+    counts = {r.table_name: tuple(r)[1:] for r in runs[0]}
+    assert counts.pop("global_results") == (10, 8, 1)
+    assert len(counts) == 4 and set(counts.values()) == {(0, 0, 0)}
+    assert spark.table("landing_test.global_results").count() == 1
+
+
+def test_feed_to_report_runs_twice_with_the_same_outcome(spark, sf0001):
+    first, second = (Q.feed_to_report_job(spark, sf0001).collect() for _ in range(2))
+    assert first == second and len(first) == 1
+    counts = {e.table_name: e.record_count for e in first[0].table_counts}
+    assert list(counts) == [label for _, _, label in S.RESULT_TABLES.values()]
+    assert counts["Weekly Metrics"] == FQ.country_weekly(spark, sf0001).count()
+    assert counts["Top Countries Metrics"] == 10

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from epistream import schemas as S
 from epistream.functions.codec import encode_result
@@ -13,6 +14,8 @@ from epistream.operators import enrich as E
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
 from epistream.operators import totals as TT
+from epistream.plans import feed_queries as FQ
+from epistream.plans import stream_queries as SQ
 from epistream.plans.stream_queries import decode_messages
 from epistream.sources.feed import read_table_stream
 from epistream.streaming import job as J
@@ -315,3 +318,28 @@ def test_weekly_messages_published_as_a_topic_version(spark, tmp_path):
     assert latest_version(spark, str(tmp_path / "topics" / S.TOPIC_WEEKLY)) == version
     want = A.country_weekly(rated)
     assert_same_frames(decode_messages(spark.read.parquet(version), S.TOPIC_WEEKLY, want.schema), want)
+
+
+def test_restarted_job_equals_one_batch(spark, odd):
+    root = SQ.run_with_restarts(spark, odd, slices=3)
+    for topic, query in {
+        S.TOPIC_COUNTRY: FQ.country_metrics, S.TOPIC_GLOBAL: FQ.global_metrics,
+        S.TOPIC_CONTINENT: FQ.continent_weekly, S.TOPIC_WEEKLY: FQ.country_weekly, S.TOPIC_TOP: FQ.top_countries,
+    }.items():
+        want = query(spark, odd)
+        assert_same_frames(SK.read_last_batch(spark, root, topic, want.schema), want)
+
+
+def test_watermark_queries_drop_late_messages_only(spark, sf0001):
+    weeks = SQ.stream_weekly_update_mode(spark, sf0001)
+    every = FQ.country_weekly(spark, sf0001)
+    assert 0 < weeks.count() <= every.count()
+    total = F.sum("weekly_new_cases")
+    assert weeks.agg(total).first()[0] < every.agg(total).first()[0]
+
+    seen = SQ.stream_bounded_distinct(spark, sf0001)
+    observed = FQ.country_metrics(spark, sf0001).select(*seen.columns)
+    assert seen.count() == seen.distinct().count() < observed.count()
+    assert seen.exceptAll(observed).isEmpty()
+    untimed = "extracted_timestamp is null"
+    assert seen.where(untimed).count() == observed.where(untimed).count() > 0
