@@ -65,6 +65,7 @@ def _byte_alphabet() -> list[str]:
 
 
 BYTE_ALPHABET = _byte_alphabet()
+_SPELLING = dict(enumerate(BYTE_ALPHABET))
 
 
 def _lowered(text: str) -> str:
@@ -149,6 +150,11 @@ class TokenizerFile:
                 part = normalize(part)
             yield from self._pieces.findall(part)
 
+    @staticmethod
+    def spelled(piece: str) -> str:
+        """A piece in the vocabulary's letters, one for each byte."""
+        return piece.encode().decode("latin-1").translate(_SPELLING)
+
     def symbols(self, piece: str) -> list[str]:
         """The symbols that merging starts from: one for each byte."""
         symbols = [BYTE_ALPHABET[b] for b in piece.encode()]

@@ -12,6 +12,7 @@ it, so positions in the whole corpus need only one sum for each partition.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from epistream.llm import tables as T
 from epistream.llm.pretokens import Memo, TokenizerFile, read_tokenizer, tokenizer_file
@@ -80,16 +80,24 @@ class EliasFano:
 
 
 class LibraryEncoder:
-    """The tokenizers library's ids, asked for once for each piece of text."""
+    """The tokenizers library's ids, asked for once for each piece of text.
+
+    The pieces are already cut and normalised, so its merging model gets them directly.
+    """
 
     def __init__(self, file: TokenizerFile):
-        self.file, self.library = file, file.tokenizer()
+        self.file, self.model = file, file.tokenizer().model
         self.dtype = np.uint16 if max(*file.vocabulary.values(), *file.added.values()) < 1 << 16 else np.uint32
+        self.letter = np.dtype(self.dtype).char
         self.pieces = Memo(self._ids)
         self.units = Memo(lambda unit: b"".join(map(self.pieces.__getitem__, file.pieces(unit))))
 
     def _ids(self, piece: str) -> bytes:
-        return np.array(self.library.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+        if piece in self.file.added:
+            ids = [self.file.added[piece]]
+        else:
+            ids = [token.id for token in self.model.tokenize(self.file.spelled(piece))]
+        return array(self.letter, ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(b"".join(map(self.units.__getitem__, some)) for some in self.file.units(text))
