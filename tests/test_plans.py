@@ -7,6 +7,7 @@ import pytest
 from epistream.plans import count_queries as CQ
 from epistream.plans import feed_queries as FQ
 from epistream.plans import report_queries as RQ
+from epistream.sources import results as RS
 
 
 def _plan(df) -> str:
@@ -24,7 +25,7 @@ BATCH = {
     "top_countries_per_window": FQ.top_countries_per_window,
     "running_totals": CQ.running_totals,
     "flatten_snapshot": CQ.flatten_snapshot,
-    "land_weekly_table": RQ.land_weekly_table,
+    "land_weekly": lambda spark, tables: RS.land_weekly(RQ.result_log(spark, tables)),
     "digest_per_date": RQ.digest_per_date,
 }
 
@@ -36,7 +37,7 @@ def test_no_python_in_batch_plans(spark, sf0001, name):
 
 
 @pytest.mark.parametrize("name", ["continent_weekly", "country_weekly", "country_metrics",
-                                  "latest_by_country", "land_weekly_table"])
+                                  "latest_by_country", "land_weekly"])
 def test_aggregates_combine_before_the_shuffle(spark, sf0001, name):
     plan = _plan(BATCH[name](spark, sf0001))
     # A map-side aggregate below the exchange and a final one above it.
@@ -55,5 +56,5 @@ def test_per_window_top_k_limits_before_the_shuffle(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(CQ.country_slug(spark, sf0001))
     assert "ReadSchema: struct<country_name:string>" in plan
-    plan = _plan(RQ.land_global_table(spark, sf0001))
+    plan = _plan(RS.land_global(RQ.result_log(spark, sf0001)))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,case_global_metrics)]" in plan
