@@ -7,9 +7,11 @@ as often as their probability Jaccard similarity says. Once all registers are
 taken, shingles that could only arrive later are dropped.
 
 Registers are compared in bands. Within a bucket of equal bands, each document is
-paired with the bucket's leader only, and bands differ in whom they make leader.
-Pairs are verified on the full sets of shingles, and verified pairs joined into
-classes. Equal texts take part once.
+first paired with two leaders only: the document that shares the most buckets with
+others, such as the original of many edited copies, and one that differs between
+bands. Pairs are verified on the full sets of shingles, and verified pairs joined
+into classes. Documents that a bucket then still holds in different classes are all
+compared with each other. Equal texts take part once.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from epistream.llm.words import SPACED_FOLDED, Words, mix, split_words, text_sli
 BANDS, ROWS = 24, 4
 #: Bands take turns in how they order documents for the choice of a leader.
 ORDERS = (0, 0x5DEECE66D5DEECE6, 0x2545F4914F6CDD1D)
+#: Large buckets are compared in blocks of about so many documents a side.
+BLOCK = 256
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,20 +116,30 @@ def _order(band: Column) -> Column:
     return F.element_at(F.array(*(F.lit(o) for o in ORDERS)), (F.pmod(band, F.lit(len(ORDERS))) + 1).cast("int"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of a document and a leader that agree in a band."""
+def _shared(texts: DataFrame) -> DataFrame:
+    """The buckets of more than one document: ``band``, ``doc_id``, ``size`` and a ``leader``."""
     rows = texts.select("doc_id", F.explode("bands").alias("band"))
     leaders = T.stored(
         rows.groupBy("band").agg(F.min(F.col("doc_id").bitwiseXOR(_order(F.col("band")))).alias("least"),
                                  F.count("*").alias("size"))
-        .where("size > 1").select("band", F.col("least").bitwiseXOR(_order(F.col("band"))).alias("leader")),
+        .where("size > 1").select("band", "size", F.col("least").bitwiseXOR(_order(F.col("band"))).alias("leader")),
         "near-leaders")
-    return (rows.join(leaders, "band").where("doc_id <> leader")
+    return T.stored(rows.join(leaders, "band"), "near-buckets")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs of a document and a leader that agree in a band."""
+    company = shared.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    central = T.stored(shared.where("size > 2").join(company, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("company", "doc_id")).alias("central")), "near-central")
+    led = shared.select("doc_id", "leader").unionAll(
+        shared.where("size > 2").join(central, "band").select("doc_id", "central"))
+    return (led.where("doc_id <> leader")
             .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, least: float, weighted: bool) -> DataFrame:
-    """The pairs whose sets of shingles are similar enough."""
+def _sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Shingles of all paired documents, with their numbers of occurrences."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
@@ -135,6 +149,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, least: float, weigh
                 [rows.column("doc_id").cast(pa.int64()), T.packed(names, edges),
                  T.packed(counts.astype(np.uint32), edges)], names=["doc_id", "names", "counts"])
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # What is looked up grows with the corpus, so these are sorted joins at any size.
+    return T.stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
+        sets, "doc_id long, names binary, counts binary").dropDuplicates(["doc_id"]), "near-shingles")
+
+
+def _verified(pairs: DataFrame, known: DataFrame, least: float, weighted: bool) -> DataFrame:
+    """The pairs whose sets of shingles are similar enough."""
+
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("names_a", "names_b", "counts_a", "counts_b")]
@@ -142,15 +165,63 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, least: float, weigh
                                weighted) >= least for one in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # What is looked up grows with the corpus, so these are sorted joins at any size.
-    known = T.stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, names binary, counts binary").dropDuplicates(["doc_id"]), "near-shingles")
     sides = [known.select(F.col("doc_id").alias(s), F.col("names").alias(f"names_{s}"),
                           F.col("counts").alias(f"counts_{s}")) for s in "ab"]
     return pairs.join(sides[0].hint("merge"), "a").join(sides[1].hint("merge"), "b").mapInArrow(similar, "a long, b long")
 
 
+def _between_classes(shared: DataFrame, classes: DataFrame, known: DataFrame, least: float,
+                     weighted: bool) -> DataFrame:
+    """Links between documents that share a bucket but no class yet.
+
+    Of two such documents, one at least is outside the bucket's largest class. Those
+    outside ask all documents of the bucket, block by block.
+    """
+
+    def links(cell: pa.Table) -> pa.Table:
+        ids, classes, asks = (cell.column(c).to_numpy().copy() for c in ("doc_id", "class_id", "asks"))
+        sets = [np.frombuffer(x, np.uint64) for x in cell.column("names").to_pylist()]
+        counts = [np.frombuffer(x, np.uint32) for x in cell.column("counts").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        owners, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
+        shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        held, found = np.zeros(len(shingle), bool), []
+        for x in np.flatnonzero(asks):
+            mine = shingle[ends[x] - sizes[x]:ends[x]]
+            held[mine] = True
+            both = np.bincount(owners[held[shingle]], minlength=len(sets))
+            held[mine] = False
+            other = ~asks & (classes != classes[x]) & (both > 0)
+            if not weighted:
+                other &= both / (sizes + sizes[x] - both) >= least
+            for y in np.flatnonzero(other):
+                # A link may have joined the two classes by now.
+                if classes[y] != classes[x] and (not weighted or similarity(
+                        sets[x], sets[y], counts[x], counts[y], True) >= least):
+                    found.append((ids[x], ids[y]))
+                    classes[classes == classes[y]] = classes[x]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+
+    members = T.stored(shared.where("size > 2").join(classes, "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")), "near-members")
+    mixed = T.stored(members.groupBy("band", "class_id").count().groupBy("band").agg(
+        F.max_by("class_id", F.struct("count", "class_id")).alias("largest"),
+        F.ceil(F.sum("count") / BLOCK).alias("blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("asking")).where("asking > 0"), "near-mixed")
+    rows = members.join(mixed, "band")
+    block = F.xxhash64("doc_id")
+    asking = rows.where("class_id <> largest").select(
+        "band", "doc_id", "class_id", F.lit(True).alias("asks"), F.pmod(block, F.col("asking")).alias("i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("j"))
+    asked = rows.select(
+        "band", "doc_id", "class_id", F.lit(False).alias("asks"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking") - 1)).alias("i"),
+        F.pmod(block, F.col("blocks")).alias("j"))
+    return asking.unionAll(asked).join(known.hint("merge"), "doc_id").groupBy("band", "i", "j").applyInArrow(
+        links, "a long, b long")
+
+
 def similarity(names_a: np.ndarray, names_b: np.ndarray, counts_a: np.ndarray, counts_b: np.ndarray,
                weighted: bool = False) -> float:
     """Jaccard similarity of two sets, or probability Jaccard of their counts."""
@@ -203,8 +274,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, weighte
     signed = T.stored(_signed(docs, width, weighted), "near-signatures")
     copies = T.stored(signed.groupBy("text_key").agg(F.min("doc_id").alias("same_as")), "near-copies")
     texts = signed.join(copies, ["text_key"]).where("doc_id = same_as").dropDuplicates(["doc_id"])
-    pairs = T.stored(_candidates(texts.select("doc_id", "bands")), "near-pairs")
-    classes = connected(_verified(pairs, docs, width, least, weighted))
+    shared = _shared(texts.select("doc_id", "bands"))
+    pairs = T.stored(_candidates(shared), "near-pairs")
+    sets = _sets(pairs, docs, width)
+    classes = connected(_verified(pairs, sets, least, weighted))
+    links = T.stored(_between_classes(shared, classes, sets, least, weighted), "near-late-links")
+    if not links.isEmpty():
+        classes = connected(links.unionAll(classes.select("doc_id", "class_id")))
     known = (signed.select("doc_id", "text_key").join(copies, "text_key").join(
         classes.withColumnRenamed("doc_id", "same_as"), "same_as", "left")
         .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "same_as")).alias("class_id")))

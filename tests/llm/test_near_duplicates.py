@@ -51,6 +51,28 @@ def test_matches_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in N.near_duplicates(df).collect()} == _expected(rows)
 
 
+def _edited(words, draw, name, edits):
+    """``words`` with so many of them replaced, far enough apart to break five shingles each."""
+    words = list(words)
+    for n, at in enumerate(draw.sample(range(5, len(words) - 5, 6), edits)):
+        words[at] = f"{name}-{n}"
+    return words
+
+
+def test_large_families_of_edited_copies(spark):
+    """Made-up texts: copies that only their original links, and pairs among many similar texts."""
+    draw = random.Random(6)
+    original, absent = ([f"{name}{n}" for n in range(400)] for name in "ab")
+    rows = [(i, " ".join(original if i == 150 else _edited(original, draw, i, 8))) for i in range(300)]
+    for i in range(1000, 1200, 2):
+        words = _edited(absent, draw, i, 9)
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-1], "end"]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = _expected(rows)
+    assert len({expected[i] for i in range(300)}) == 1 and len(set(expected.values())) > 90
+    assert {r.doc_id: r.class_id for r in N.near_duplicates(df).collect()} == expected
+
+
 def test_one_document_of_each_class_stays(spark):
     text = " ".join(map(str, range(100)))
     df = spark.createDataFrame([(5, text), (3, text + " end"), (None, text), (8, "other"), (9, None)],
