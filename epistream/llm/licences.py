@@ -36,8 +36,29 @@ NAMES = {
 }
 #: How sentences name a licence.
 FORMS = ["licensed under {}", "licensed under the {}", "released under {}", "released under the {}",
-         "this work is licensed under {}", "this work is licensed under the {}",
-         "this file is licensed under the {}", "distributed under the {}", "SPDX-License-Identifier: {}"]
+         "licensed under a {}", "distributed under {}", "distributed under the {}", "licensed under the terms of the {}",
+         "released under the terms of the {}", "distributed under the terms of the {}", "SPDX-License-Identifier: {}"]
+#: Titles of licence texts, and notices that name a licence in a form of their own.
+NOTICES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    # The stop of "v. 2.0" ends a sentence; earlier versions have another notice.
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+                "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+}
+#: GNU notices name the licence and its version apart, in one sentence or in two.
+GNU = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "LGPL-3.0": ("Lesser General", 3),
+       "AGPL-3.0": ("Affero General", 3)}
+GNU_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+             "the Free Software Foundation")
+GNU_VERSION = "either version {} of the License, or (at your option) any later version"
 #: Sentences of licence texts and notices.
 SENTENCES = {
     "grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -65,10 +86,16 @@ TEXTS = [("BSD-3-Clause", ["redistribution", "source", "binary", "endorsement"])
          ("MIT", ["grant", "notice"])]
 
 _END = re.compile(r"(?<=[.;!?])\s+|(?<=:)[ \t]*\n|\n\s*\n")
-_MARKS = re.compile(r"^\s*(?:#+|//+|/?\*+/?|--|;+|\d+\.|-)\s*", re.MULTILINE)
+_MARKS = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|\d+\.(?!\d)|-)[ \t]*", re.MULTILINE)
 _OTHER = re.compile(r"[^0-9a-z.+]+")
 #: Every known sentence holds one of these, so texts without them are done at once.
-CUES = ("licen", "released under", "distributed under", "permission", "copyright", "redistribution")
+CUES = ("licen", "released", "distributed", "permission", "copyright", "redistribution", "cc0")
+#: What varies in normalised sentences: the licensed thing, the holder's name and a closing (the "License").
+_VARIES = re.compile(
+    r"^this (?:\w+ )?(?:project|software|program|library|package|repository|module|file|code|work|document) is "
+    r"(?:free software ?|(?=licensed |released |distributed ))"
+    r"|^(?:neither the names? of .*?)?\bnor the names of (?:its|their|any) (?=contributors may be used )"
+    r"| the license$")
 
 
 def normalised(sentence: str) -> str:
@@ -77,31 +104,45 @@ def normalised(sentence: str) -> str:
     return " ".join(w for w in (word.strip(".") for word in words) if w)
 
 
+def core(sentence: str) -> str:
+    """A normalised sentence without what varies between its uses."""
+    return _VARIES.sub("", sentence)
+
+
 def _knowledge() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
-    known = {normalised(text): name for name, text in SENTENCES.items()}
-    for licence, names in NAMES.items():
-        known |= {normalised(form.format(name)): f"names {licence}" for name in names for form in FORMS}
+    known = {text: name for name, text in SENTENCES.items()}
     rules = TEXTS + [(licence, [f"names {licence}"]) for licence in NAMES]
-    return known, sorted(rules, key=lambda rule: -len(rule[1]))
+    for licence, names in NAMES.items():
+        known |= {form.format(name): f"names {licence}" for name in names for form in FORMS}
+        known |= {notice: f"names {licence}" for notice in NOTICES.get(licence, [])}
+    for licence, (kind, version) in GNU.items():
+        terms, later = GNU_TERMS.format(kind), GNU_VERSION.format(version)
+        known |= {terms: f"terms {kind}", later: f"version {version}", f"{terms}, {later}": f"names {licence}"}
+        rules.append((licence, [f"terms {kind}", f"version {version}"]))
+    return {core(normalised(text)): name for text, name in known.items()}, sorted(rules, key=lambda r: -len(r[1]))
 
 
 KNOWN, RULES = _knowledge()
+#: Characters of the longest known sentence, with room for a holder's name.
+LONGEST = max(map(len, KNOWN)) + 200
 
 
 def sentences(text: str) -> Iterator[str]:
-    """Sentences of prose and of comments, across wrapped lines.
+    """Normalised sentences of prose and of comments, across wrapped lines.
 
-    A line that is a sentence by itself also counts where no stop ends the one before.
+    Lines that are a sentence by themselves also count where no stop ends the one before.
     """
-    for stretch in _END.split(text):
-        if "\n" not in stretch:
-            yield stretch
-            continue
-        whole = _MARKS.sub("", stretch)
-        if normalised(whole) in KNOWN:
-            yield whole
-        else:
-            yield from whole.split("\n")
+    for stretch in _END.split(_MARKS.sub("", text)):
+        lines = [n for n in map(normalised, stretch.split("\n")) if n]
+        at = 0
+        while at < len(lines):
+            joined, upto, best = lines[at], at + 1, (at + 1, lines[at])
+            while upto < len(lines) and len(joined) <= LONGEST:
+                joined, upto = f"{joined} {lines[upto]}", upto + 1
+                if core(joined) in KNOWN:
+                    best = upto, joined
+            at = best[0]
+            yield best[1]
 
 
 def recognised(text: str | None) -> tuple[list[str], list[str]]:
@@ -109,7 +150,7 @@ def recognised(text: str | None) -> tuple[list[str], list[str]]:
     lower = (text or "").lower()
     if not any(cue in lower for cue in CUES):
         return [], []
-    found = [KNOWN[n] for n in map(normalised, sentences(text)) if n in KNOWN]
+    found = [KNOWN[n] for n in map(core, sentences(text)) if n in KNOWN]
     left, licences = list(found), []
     for licence, sequence in RULES:
         at = 0

@@ -25,3 +25,24 @@ def test_licences(spark):
     df = spark.createDataFrame([(i, t, 1) for i, t, _ in rows], "doc_id long, text string, licences int")
     assert {r.doc_id: r.licences for r in L.with_licences(df).collect()} == {i: x for i, _, x in rows}
     assert L.with_licences(df.limit(0)).count() == 0
+
+
+def test_common_notices():
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in\n' \
+             "compliance with the License."
+    gnu = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU " \
+          "General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n" \
+          "(at your option) any later version."
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was"
+    bsd = "\n".join(L.SENTENCES[s] for s in ("redistribution", "source", "binary", "endorsement"))
+    mit = "Copyright (c) 2020 A. Name\n\n" + L.SENTENCES["grant"].replace(", ", ",\n") + "\n\n" + L.SENTENCES["notice"]
+    cases = [(apache, "Apache-2.0"), (gnu.format(":", ",", 3), "GPL-3.0"), (gnu.format(";", ";", 2), "GPL-2.0"),
+             (gnu.format(":", ",", 3).replace("General", "Affero General"), "AGPL-3.0"), (mpl, "MPL-2.0"), (mit, "MIT"),
+             (bsd.replace("the copyright holder nor", "Example Inc. nor"), "BSD-3-Clause"),
+             (bsd.replace("the copyright holder nor", "the University nor"), "BSD-3-Clause"),
+             ("This project is licensed under the MIT License.", "MIT"), ("Released\nunder the\nMIT", "MIT")]
+    for text, licence in cases:
+        for mark in ("", "# ", " * ", "// "):
+            marked = "\n".join(mark + line for line in text.split("\n"))
+            assert L.recognised(marked)[1] == [licence], marked
+    assert L.recognised("This project is not licensed under the MIT License.")[1] == []
