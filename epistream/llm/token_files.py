@@ -188,3 +188,28 @@ def read_token_blocks(spark: SparkSession, folder: str, with_ids: bool = True) -
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", token_ids array<int>" * with_ids
     return blocks.join(F.broadcast(parts), "part").mapInArrow(documents, schema)
+
+
+def look_up_documents(spark: SparkSession, folder: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The ``doc_id`` and ``token_ids`` of the requested documents only.
+
+    Their ends are selected one by one, so no block's boundaries are decoded as a whole.
+    """
+    wanted = np.unique(np.array(list(doc_ids), np.int64))
+
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in batch.to_pylist():
+                owners = np.frombuffer(b["doc_ids"], np.int64)
+                places = np.flatnonzero(np.isin(owners, wanted))
+                if not len(places):
+                    continue
+                ids = np.frombuffer(b["ids"], np.uint16 if b["id_bytes"] == 2 else np.uint32)
+                ends = EliasFano(b["n_docs"], b["low_width"], *(
+                    np.frombuffer(b[c], t) for c, t in
+                    (("low", np.uint8), ("high", np.uint8), ("samples", np.uint32))))
+                found = [ids[ends.select(p - 1) if p else 0:ends.select(p)].astype(np.int32) for p in places.tolist()]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(owners[places]), "token_ids": pa.array(found, pa.list_(pa.int32()))})
+
+    return spark.read.schema(BLOCKS).parquet(folder).mapInArrow(documents, "doc_id long, token_ids array<int>")

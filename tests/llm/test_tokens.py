@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epistream.llm.bpe_stream import StreamEncoder, decoded, encoded, merged, sufficient_lookahead
 from epistream.llm.pretokens import read_tokenizer, stretches, tokenizer_file
 from epistream.llm.token_counts import merge_count, with_token_count
-from epistream.llm.token_files import EliasFano, read_token_blocks, write_token_blocks
+from epistream.llm.token_files import EliasFano, look_up_documents, read_token_blocks, write_token_blocks
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 
@@ -113,6 +114,17 @@ def test_blocks_read_back_in_document_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_single_documents_are_looked_up(spark, tmp_path):
+    rows = [(i // 2 * 3, f"text number {i} " * (i % 5)) for i in range(1500)]
+    folder = str(tmp_path / "blocks")
+    write_token_blocks(spark.createDataFrame(rows, "doc_id long, text string"), folder, _path(FILES[0]))
+    wanted = [0, 3, 4, 900, 2247, 99999]
+    every = read_token_blocks(spark, folder).where(F.col("doc_id").isin(wanted)).select("doc_id", "token_ids")
+    got = sorted(look_up_documents(spark, folder, wanted).collect())
+    assert got == sorted(every.collect()) and len(got) == 8
+    assert look_up_documents(spark, folder, []).count() == 0
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_blocks(docs, str(tmp_path / "none"), _path(FILES[0]))
