@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0xD6E8FEB86659FD93)
 SLICE_BYTES = 4 << 20
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
+#: Places in a word whose bytes have codes of their own; later ones are derived.
+PLACES = 32
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Which bytes belong to words (``inside``) and the code of each byte."""
+    """Which bytes belong to words (``inside``) and the code of each byte at each place."""
 
     inside: np.ndarray
     codes: np.ndarray
@@ -32,9 +34,9 @@ def alphabet_of(separators: Iterable[int], fold_case: bool) -> Alphabet:
     """Words are what lies between the given ASCII bytes."""
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
-    codes = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+    codes = np.random.default_rng(20).integers(1, 2**64, (PLACES, 256), dtype=np.uint64)
     if fold_case:
-        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+        codes[:, ord("A"):ord("Z") + 1] = codes[:, ord("a"):ord("z") + 1]
     return Alphabet(inside, codes)
 
 
@@ -55,22 +57,19 @@ def mix(names: np.ndarray) -> np.ndarray:
     return names ^ (names >> np.uint64(32))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def _word_names(letters: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The name of each word, given the bytes of all words end to end.
 
-
-_TABLES: dict[str, np.ndarray] = {}
-
-
-def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    if len(_TABLES.get("up", ())) < count:
-        size = max(count, 2 * PIECE_BYTES)
-        _TABLES["up"] = _powers(int(BASE), size)
-        _TABLES["down"] = _powers(pow(int(BASE), -1, 2**64), size)
-    return _TABLES["up"], _TABLES["down"]
+    A byte counts by its value and its place in the word together, so words of the same
+    letters in another order get other names.
+    """
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
+    values = codes.ravel().take((place % PLACES << 8) + letters)
+    if lengths.max() > PLACES:
+        far = np.flatnonzero(place >= PLACES)
+        values[far] = mix(values[far] + (place[far] // PLACES).astype(np.uint64) * MULTIPLIER)
+    return mix(np.add.reduceat(values, starts))
 
 
 @dataclass
@@ -103,17 +102,13 @@ def split_words(data: np.ndarray, bounds: np.ndarray, alphabet: Alphabet) -> Wor
     names = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
-        # Whole words of about PIECE_BYTES at a time keep the tables small.
+        # Whole words of about PIECE_BYTES at a time keep the arrays small.
         low = starts[done]
         upto = max(done + 1, int(np.searchsorted(ends, low + PIECE_BYTES, side="right")))
-        high = ends[upto - 1]
-        up, down = _power_tables(high - low + 1)
-        sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(alphabet.codes[data[low:high]] * up[:high - low], out=sums[1:])
-        at = starts[done:upto] - low
-        names[done:upto] = (sums[ends[done:upto] - low] - sums[at]) * down[at]
+        piece = slice(low, ends[upto - 1])
+        names[done:upto] = _word_names(data[piece][inside[piece]], (ends - starts)[done:upto], alphabet.codes)
         done = upto
-    return Words(mix(names), starts, ends, np.searchsorted(starts, bounds))
+    return Words(names, starts, ends, np.searchsorted(starts, bounds))
 
 
 def window_names(names: np.ndarray, width: int) -> np.ndarray:

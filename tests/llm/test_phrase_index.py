@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from epistream.llm import phrase_index as P
+from epistream.llm.words import SPACED, split_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -78,3 +81,14 @@ def test_contaminated_documents_go(spark):
     assert sorted(r.hits for r in P.without_contaminated(docs, items).collect()) == [6, 7]
     assert P.without_contaminated(docs, items.limit(0)).count() == 3
     assert P.without_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_words_of_the_same_letters_differ():
+    """Two long words that sums of powers can't tell apart: a and b swapped by the parity of the place's bits."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1 << 15))
+    other = one.translate({97: "b", 98: "a"})
+    texts = [one[:1024], other[:1024], one, other, "ab", "ba", "a" * 40 + "bc", "a" * 40 + "cb", "ab"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    names = split_words(data, bounds, SPACED).names
+    assert len(set(names.tolist())) == 8 and names[4] == names[8]
