@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistream.llm import (
-    bpe_stream, licences, near_duplicates, phrase_index, quality, sharding, substring_dedup, token_counts,
-    token_files)
+    bpe_stream, collocations, licences, near_duplicates, phrase_index, quality, sharding, substring_dedup,
+    token_counts, token_files, vector_search)
 from epistream.session import fresh_folder
 
 
@@ -87,3 +87,14 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence sentences and licences that each document states."""
     return licences.with_licences(documents(spark, tables_dir).select("doc_id", "text")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return vector_search.best_matches(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best collocations of each language in the documents."""
+    return collocations.collocations(documents(spark, tables_dir))
