@@ -19,6 +19,8 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ LONGEST = 4
 
 #: The set of proposed phrases takes this many bits, 16 MB, in every task.
 SET_BITS = 27
-#: Texts are counted in slices of this size before the shuffle.
-SLICE_BYTES = 8 << 20
+#: Names are counted in so many buckets for each shuffle partition, one after the other.
+BUCKETS = 4
 #: One text in so many is sampled, and a phrase seen twice there is proposed.
 SAMPLED = 8
 PROPOSED_FROM = 2
@@ -110,15 +112,38 @@ class NameSet:
         return self.shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
 
 
-def _counted(docs: DataFrame, names: Callable[[Phrases], np.ndarray]) -> DataFrame:
-    """Count the names that the function finds in each slice of texts."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+def _seen(docs: DataFrame, names: Callable[[Phrases], np.ndarray], least: int) -> DataFrame:
+    """The names that the function finds at least ``least`` times in all texts.
+
+    Each slice of texts sends its names packed by bucket, and a task adds up one bucket at
+    a time.
+    """
+    width = T.shuffle_width(docs.sparkSession)
+    buckets = width * BUCKETS
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in text_slices(batches):
             found, counts = np.unique(names(Phrases.of(data, bounds, rows.column("lang").to_pylist())),
                                       return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["name", "count"])
-
-    return docs.mapInArrow(run, "name long, count long").groupBy("name").agg(F.sum("count").alias("count"))
+            # Names are sorted, so those of a bucket stand together.
+            bucket = (found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(buckets), pa.int32()), T.packed(found, ends), T.packed(counts.astype(np.uint32), ends)],
+                names=["bucket", "names", "counts"]).filter(pa.array(np.diff(ends) > 0))
+
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((row["bucket"], row) for batch in batches for row in batch.to_pylist())
+        for _, rows in groupby(parts, key=itemgetter(0)):
+            found, counts = zip(*((np.frombuffer(r["names"], np.int64), np.frombuffer(r["counts"], np.uint32))
+                                  for _, r in rows))
+            different, which = np.unique(np.concatenate(found), return_inverse=True)
+            sums = np.bincount(which, np.concatenate(counts))
+            yield pa.RecordBatch.from_arrays([pa.array(different[sums >= least])], names=["name"])
+
+    packed = docs.mapInArrow(count, "bucket int, names binary, counts binary")
+    return packed.repartitionById(width, F.expr(f"bucket div {BUCKETS}").cast("int")).sortWithinPartitions("bucket") \
+        .mapInArrow(total, "name long")
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST, sampled: int = SAMPLED) -> DataFrame:
@@ -127,7 +152,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST, sample
     ``docs`` holds ``text`` and ``lang``, neither null. Returns ``lang``, ``phrase`` and
     ``count``, and for each language a row with a null phrase that counts all words.
     """
-    words = T.stored(_counted(docs, lambda p: p.keys).where(F.col("count") >= least).select("name"), "frequent-words")
+    words = T.stored(_seen(docs, lambda p: p.keys, least), "frequent-words")
     frequent_word = NameSet(words)
 
     def sample(phrases: Phrases) -> np.ndarray:
@@ -135,18 +160,18 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST, sample
         known = replace(phrases, joined=phrases.joined & first[1:] & first[:-1])
         return np.concatenate([names for _, _, names in known.longer(lambda x: np.ones(len(x), bool), longest)])
 
-    proposed = _counted(docs.sample(1 / sampled, seed=1), sample).where(F.col("count") >= PROPOSED_FROM)
-    candidates = T.stored(words.union(proposed.select("name")), "proposed-phrases")
+    proposed = _seen(docs.sample(1 / sampled, seed=1), sample, PROPOSED_FROM)
+    candidates = T.stored(words.union(proposed), "proposed-phrases")
     frequent, before, member = words, None, NameSet(candidates)
     while True:
         def counted(phrases: Phrases, member: NameSet = member, before: NameSet | None = before) -> np.ndarray:
             """The phrases to count, but for those of the pass before."""
-            done = {w: at for w, at, _ in phrases.longer(before, longest)} if before else {}
-            return np.concatenate([
-                names[~np.isin(at, done[w], assume_unique=True)] if w in done else names
-                for w, at, names in phrases.longer(member, longest)])
+            done = np.zeros((longest + 1, len(phrases.keys)), dtype=bool)
+            for width, at, _ in phrases.longer(before, longest) if before else ():
+                done[width, at] = True
+            return np.concatenate([names[~done[width, at]] for width, at, names in phrases.longer(member, longest)])
 
-        found = T.stored(_counted(docs, counted).where(F.col("count") >= least).select("name"), "frequent-phrases")
+        found = T.stored(_seen(docs, counted, least), "frequent-phrases")
         frequent = frequent.union(found)
         failures = found.where((F.col("name").bitwiseAND(int(TAG))) < longest - 1).join(candidates, "name", "left_anti")
         if failures.isEmpty():
@@ -159,7 +184,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST, sample
 def _written_out(docs: DataFrame, member: NameSet, longest: int) -> DataFrame:
     """Count the members by their text, and all words of each language."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_slices(batches, limit=SLICE_BYTES):
+        for rows, data, bounds in text_slices(batches):
             languages = rows.column("lang").to_pylist()
             phrases = Phrases.of(data, bounds, languages)
             single = np.flatnonzero(member(phrases.keys))
