@@ -22,7 +22,7 @@ COUNT_TOKEN = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 # seconds fraction, optional 'Z' or +hh:mm offset.
 ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 DIGITS = "0123456789"
@@ -87,7 +87,9 @@ def iso_timestamp(token: Column) -> Column:
         .when(has_zone, with_seconds)
         .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
-    general = F.when(token.rlike(ISO_DATE_TIME), with_zone.try_cast("timestamp"))
+    # Timestamps hold microseconds; finer digits are cut.
+    to_microseconds = F.regexp_replace(with_zone, r"(\.[0-9]{6})[0-9]+", "$1")
+    general = F.when(token.rlike(ISO_DATE_TIME), to_microseconds.try_cast("timestamp"))
     return F.when(canonical, token.try_cast("timestamp")).otherwise(general)
 
 

@@ -17,10 +17,11 @@ from epistream.operators import lateness as LT
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
 from epistream.operators import trends as TR
-from epistream.session import ensure_utc, output_folder
+from epistream.session import ensure_utc, fresh_folder, output_folder
 from epistream.sources import landing as LD
 from epistream.schemas import TOPIC_WEEKLY
 from epistream.sources.feed import read_table, spread_scan
+from epistream.sources.refresh import REPORT, refresh_by_day
 from epistream.sources.versions import write_version
 
 
@@ -173,3 +174,16 @@ def daily_counts_feed_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     """Where the registry's daily counts and the feed agree, differ or miss each other."""
     registry = read_table(spark, tables_dir, "feed_daily_counts")
     return TR.reconcile(registry, parse_feed(spark, tables_dir))
+
+
+#: Delivery days that the refresh job takes at once when it catches up on a whole log.
+DAYS_PER_LOAD = 120
+
+
+def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed in order of delivery, keeping the stored weekly and monthly results up to date.
+
+    Returns what each delivery day added to the results and changed in them.
+    """
+    store = refresh_by_day(spark, feed_log(spark, tables_dir), fresh_folder(spark, "daily-refresh"), DAYS_PER_LOAD)
+    return store.read("loads", REPORT)

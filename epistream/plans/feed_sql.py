@@ -38,8 +38,9 @@ def _time(x: str) -> str:
         f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"THEN CAST(TRY_CAST({x} AS DATE) AS TIMESTAMP) "
         f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}"
-        f"(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') "
-        f"THEN TRY_CAST(regexp_replace({x}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP) "
+        f"(:[0-9]{{2}}(\\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN TRY_CAST(regexp_replace(regexp_replace({x}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', ''), "
+        f"'(\\.[0-9]{{6}})[0-9]+', '\\1') AS TIMESTAMP) "
         f"- to_minutes({offset}) END)"
     )
 
@@ -246,3 +247,30 @@ SELECT time_bucket(INTERVAL '7 days', ts, TIMESTAMP '1970-01-01') AS window_star
   count(*) FILTER (WHERE lag > 30) AS late_30d,
   max(greatest(coalesce(lag, 0.0), 0.0)) AS max_lag_days
 FROM lagged GROUP BY 1, 2"""
+
+
+def _rows_by_day(name: str, keys: str, days: int) -> str:
+    """Per delivery day, the result rows whose first message came that day, and those that had one before."""
+    return f"""
+{name}_keys AS (
+  SELECT DISTINCT {keys}, time_bucket(INTERVAL '{days} days', ts, TIMESTAMP '1970-01-01') AS window_start, day
+  FROM delivered WHERE ts IS NOT NULL),
+{name} AS (
+  SELECT day, count(*) FILTER (WHERE day = first_day) AS added, count(*) FILTER (WHERE day > first_day) AS updated
+  FROM (SELECT day, min(day) OVER (PARTITION BY {keys}, window_start) AS first_day FROM {name}_keys) GROUP BY day)"""
+
+
+DAILY_REFRESH_SQL = f"""{_PREFIX},
+delivered AS (
+  SELECT p.country_code, p.country_name, coalesce(c.continent, 'Other') AS continent,
+    p.extracted_timestamp AS ts, CAST(f.publish_time AS DATE) AS day
+  FROM parsed p JOIN feed_log f USING (msg_id) LEFT JOIN continents c ON p.country_code = c.code),
+{_rows_by_day('cw', 'country_code, country_name', 7)},
+{_rows_by_day('kw', 'continent', 7)},
+{_rows_by_day('cm', 'country_code, country_name', 30)}
+SELECT d.day AS delivery_date, count(*) AS messages_loaded,
+  count(*) FILTER (WHERE time_bucket(INTERVAL '7 days', ts, TIMESTAMP '1970-01-01') + INTERVAL '7 days' <= d.day) AS late_messages,
+  coalesce(any_value(cw.added), 0) AS country_weeks_added, coalesce(any_value(cw.updated), 0) AS country_weeks_updated,
+  coalesce(any_value(kw.added), 0) AS continent_weeks_added, coalesce(any_value(kw.updated), 0) AS continent_weeks_updated,
+  coalesce(any_value(cm.added), 0) AS country_months_added, coalesce(any_value(cm.updated), 0) AS country_months_updated
+FROM delivered d LEFT JOIN cw USING (day) LEFT JOIN kw USING (day) LEFT JOIN cm USING (day) GROUP BY d.day"""

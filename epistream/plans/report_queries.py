@@ -115,9 +115,11 @@ def result_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the result tables where absent, and list their columns. Existing data is kept."""
-    ensure_utc(spark)
-    TB.register_result_tables(spark, _tables_root(spark), database=DATABASE)
+    """Declare the result tables over what the result log holds, and list how far each column is filled.
+
+    Tables that exist already are kept as they are declared.
+    """
+    land_results_job(spark, tables_dir)
     return TB.describe_result_tables(spark, DATABASE)
 
 

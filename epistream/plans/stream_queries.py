@@ -21,6 +21,8 @@ from epistream.operators.aggregates import latest_per_key
 from epistream.plans import feed_queries as FQ
 from epistream.session import ensure_utc, fresh_folder
 from epistream.sources.feed import read_table, read_table_stream, spread_scan, table_stream
+from epistream.sources.refresh import result_messages
+from epistream.sources.slices import SliceStore
 from epistream.streaming import job as J
 from epistream.streaming import sinks as SK
 from epistream.streaming import state as ST
@@ -145,6 +147,19 @@ def case_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SK.read_last_batch(spark, run_with_restarts(spark, tables_dir), S.TOPIC_WEEKLY, schema)
 
 
+def stream_shared_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of all five results, kept by one stream that parses each feed message once."""
+    ensure_utc(spark)
+    root = fresh_folder(spark, "stream-shared-parse")
+
+    def start():
+        raw = spread_scan(read_table_stream(spark, f"{root}/source", "feed_log"))
+        return [J.start_shared_parse_job(raw, f"{root}/results", f"{root}/checkpoint", J.Trigger(available_now=True))]
+
+    replay(read_table(spark, tables_dir, "feed_log"), f"{root}/source", start, SLICES)
+    return result_messages(SliceStore(spark, f"{root}/results"))
+
+
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals kept in per-area streaming state, with late days counted in."""
     ensure_utc(spark)

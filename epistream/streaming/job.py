@@ -32,6 +32,7 @@ from epistream.operators import enrich as E
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
 from epistream.sources.landing import with_event_date
+from epistream.sources.refresh import refresh_batch
 
 WEEK_DELAY = "7 days"
 MONTH_DELAY = "30 days"
@@ -152,6 +153,20 @@ def landed_feed_stream(spark, path: str, schema) -> DataFrame:
     return stream.drop("event_date") if "event_date" in stream.columns else stream
 
 
+def start_shared_parse_job(raw: DataFrame, root: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Keep all five results under ``root`` up to date with one query that parses each message once.
+
+    A micro-batch is merged into the weeks and months it belongs to and committed for
+    all results at once (see ``epistream.sources.refresh``). After a restart, a batch that
+    was not committed is merged again from the start, and one that was is skipped.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        refresh_batch(batch.sparkSession, batch, batch_id, root)
+
+    writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (trigger or Trigger()).apply(writer).start()
+
+
 def run_until_drained(queries: list[StreamingQuery]) -> None:
     """Wait for every query started with an available-now trigger to finish."""
     for query in queries:
