@@ -166,11 +166,12 @@ def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-running-totals")
     daily = table_stream(spark, tables_dir, "daily_counts")
     balances = read_table(spark, tables_dir, "opening_balances")
-    query = SK.FolderSink(f"{root}/out").start(
-        ST.running_totals_stream(daily, balances), "running_totals",
-        f"{root}/checkpoints/totals", "append", J.Trigger(available_now=True),
-    )
-    J.run_until_drained([query])
+    with ST.map_state(spark):
+        query = SK.FolderSink(f"{root}/out").start(
+            ST.running_totals_stream(daily, balances), "running_totals",
+            f"{root}/checkpoints/totals", "append", J.Trigger(available_now=True),
+        )
+        J.run_until_drained([query])
     batches = SK.read_batches(spark, f"{root}/out", "running_totals")
     if batches is None:
         return spark.createDataFrame([], ST.TOTALS_SCHEMA)

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import pickle
+import datetime as dt
 import sys
+from collections import namedtuple
 from collections.abc import Iterator
-from itertools import accumulate
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from epistream.operators import aggregates as A
 from epistream.operators.ranking import top_countries
+from epistream.session import ROCKSDB_PROVIDER
 from epistream.sources.versions import latest_version, write_version
 from epistream.streaming.job import EVENT_TIME, WEEK_DELAY, country_weekly_stream
 
 DISTINCT_DELAY = "30 days"
 
-# The state function runs in Python workers; ship it by value so workers do
+# The state processor runs in Python workers; ship it by value so workers do
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -52,69 +53,103 @@ def weekly_update_stream(rated: DataFrame, delay: str = WEEK_DELAY) -> DataFrame
     return country_weekly_stream(rated, delay)
 
 
+KINDS = ["confirmed", "deaths", "recovered"]
 TOTALS_SCHEMA = (
     "count_id long, country_code string, country_name string, report_time timestamp, "
     "new_confirmed long, new_deaths long, new_recovered long, "
     "total_confirmed long, total_deaths long, total_recovered long"
 )
-STATE_SCHEMA = "days binary"
-_KINDS = ["confirmed", "deaths", "recovered"]
+_TOTALS = Row(*[c.split()[0] for c in TOTALS_SCHEMA.split(", ")])
+# A day in an area's state. Times are microseconds; ``previous`` leads to the day before.
+_DAY = ("previous long, loaded_at long, count_id long, country_name string, "
+        + ", ".join(f"new_{k} long" for k in KINDS) + ", " + ", ".join(f"total_{k} long" for k in KINDS))
+_DayState = namedtuple("_DayState", [c.split()[0] for c in _DAY.split(", ")])
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge an area's new rows into its days and emit every day whose totals changed.
+class RunningTotals(StatefulProcessor):
+    """Keeps an area's days in a map, each with its totals, and emits those that change.
 
-    The state holds one row for each day, the one loaded last. A late or revised
-    day changes the totals of all days after it, so those are emitted again.
-    Counts arrive as decimals, since pandas would turn integers with gaps into
-    floating point.
+    A batch walks back from the newest day to the earliest one that it brings. So it reads
+    and writes that day and later ones, whose totals change anyway, and none before.
     """
-    fresh = pd.concat(list(batches), ignore_index=True)
-    known = pickle.loads(state.get[0]) if state.exists else None
-    rows = fresh if known is None else pd.concat([known, fresh], ignore_index=True)
-    rows = rows.sort_values(["report_time", "loaded_at", "count_id"], kind="stable")
-    rows = rows.drop_duplicates("report_time", keep="last").reset_index(drop=True)
-    state.update((pickle.dumps(rows),))
-    if known is not None:
-        merged = rows[["report_time", "count_id"]].merge(
-            known[["report_time", "count_id"]], how="left", indicator=True)
-        changed = merged["_merge"] == "left_only"
-        if not changed.any():
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getMapState("days", "report_time long", _DAY)
+        self.newest = handle.getValueState("newest", "report_time long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        fresh: dict[int, _DayState] = {}
+        opening = (0, 0, 0)
+        for row in rows:
+            opening = tuple(row[f"balance_{k}"] or 0 for k in KINDS)
+            day = _DayState(None, row.loaded_micros, row.count_id, row.country_name,
+                            *(row[f"new_{k}"] for k in KINDS), *opening)
+            if row.report_micros not in fresh or self._load(fresh[row.report_micros]) < self._load(day):
+                fresh[row.report_micros] = day
+        changed = self._changed(fresh)
+        if not changed:
             return
-        since = int(changed.idxmax())
-    else:
-        since = 0
-    out = rows[["count_id", "country_code", "country_name", "report_time"]].copy()
-    for kind in _KINDS:
-        counts = [None if pd.isna(n) else int(n) for n in rows[f"new_{kind}"]]
-        opening = rows[f"balance_{kind}"].iloc[0]
-        out[f"new_{kind}"] = pd.Series(counts, dtype="Int64")
-        out[f"total_{kind}"] = pd.Series(
-            list(accumulate((n or 0 for n in counts), initial=0 if pd.isna(opening) else int(opening)))[1:],
-            dtype="Int64")
-    columns = [c.split()[0] for c in TOTALS_SCHEMA.split(", ")]
-    yield out.loc[since:, columns]
+        newest = self.newest.get() if self.newest.exists() else None
+        later: dict[int, _DayState] = {}
+        at = newest[0] if newest else None
+        while at is not None:
+            day = _DayState(*self.days.getValue((at,)))
+            if at < min(changed):
+                opening = day[-3:]
+                break
+            later[at], at = day, day.previous
+        for time, day in sorted((later | changed).items()):
+            opening = tuple(total + (new or 0) for total, new in zip(opening, day[4:7]))
+            self.days.updateValue((time,), (at, *day[1:7], *opening))
+            at = time
+            yield _TOTALS(day.count_id, key[0], day.country_name, _time(time), *day[4:7], *opening)
+        self.newest.update((at,))
+
+    @staticmethod
+    def _load(day: _DayState) -> tuple[int, int]:
+        return day.loaded_at, day.count_id
+
+    def _changed(self, fresh: dict[int, _DayState]) -> dict[int, _DayState]:
+        """The days that are new or were loaded after what the state has."""
+        out = {}
+        for time, day in fresh.items():
+            known = self.days.getValue((time,)) if self.newest.exists() else None
+            if known is None or self._load(_DayState(*known)) < self._load(day):
+                out[time] = day
+        return out
+
+
+def _time(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def running_totals_stream(daily: DataFrame, balances: DataFrame) -> DataFrame:
     """Running totals kept incrementally in per-area state.
 
     ``daily`` is a stream of daily counts; ``balances`` a static table of
-    opening balances joined to it (stream-static left join). Each area is a
-    state key holding its days, so its size is the area's history, not the
-    number of messages. Late days correct all later totals: the newest batch's
-    row of an area and day is the valid one (``latest_totals``). Use append mode.
+    opening balances joined to it (stream-static left join). Late and revised days
+    correct all later totals: the newest batch's row of an area and day is the valid
+    one (``latest_totals``). Use append mode, and start the query under ``map_state``.
     """
-    timed = daily.where(F.col("report_time").isNotNull()).withColumns(
-        {f"new_{k}": F.col(f"new_{k}").cast("decimal(20,0)") for k in _KINDS})
     opening = balances.select(
-        F.col("country_code").alias("_bal_code"),
-        *[F.col(f"total_{k}").cast("decimal(20,0)").alias(f"balance_{k}") for k in _KINDS],
-    )
-    joined = timed.join(opening, timed["country_code"] == opening["_bal_code"], "left").drop("_bal_code")
-    return joined.groupBy("country_code").applyInPandasWithState(
-        _advance, TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+        F.col("country_code").alias("_bal_code"), *[F.col(f"total_{k}").alias(f"balance_{k}") for k in KINDS])
+    timed = daily.where(F.col("report_time").isNotNull()).withColumns({
+        "report_micros": F.unix_micros("report_time"), "loaded_micros": F.coalesce(F.unix_micros("loaded_at"), F.lit(0))})
+    joined = timed.join(opening, timed["country_code"] == opening["_bal_code"], "left") \
+        .drop("_bal_code", "report_time", "loaded_at")
+    return joined.groupBy("country_code").transformWithState(RunningTotals(), TOTALS_SCHEMA, "Append", "None")
+
+
+@contextmanager
+def map_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this context keep their state in RocksDB, as map state needs it."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def latest_totals(batches: DataFrame) -> DataFrame:

@@ -149,11 +149,15 @@ def test_per_area_state_equals_batch_running_totals(spark, tmp_path):
         spark.createDataFrame(rows, DAILY).coalesce(1).write.mode("append").parquet(source)
     balances = spark.createDataFrame([("VN", 900, 18, 460, t(1))], S.OPENING_BALANCES_SCHEMA)
     daily_stream = read_table_stream(spark, source, "daily_counts", max_files_per_trigger=1)
-    query = SK.FolderSink(str(tmp_path / "out")).start(
-        ST.running_totals_stream(daily_stream, balances), "totals", str(tmp_path / "ckpt"),
-        "append", J.Trigger(available_now=True),
-    )
-    J.run_until_drained([query])
+    with ST.map_state(spark):
+        query = SK.FolderSink(str(tmp_path / "out")).start(
+            ST.running_totals_stream(daily_stream, balances), "totals", str(tmp_path / "ckpt"),
+            "append", J.Trigger(available_now=True),
+        )
+        J.run_until_drained([query])
+    last = SK.read_last_batch(spark, str(tmp_path / "out"), "totals", spark.createDataFrame([], ST.TOTALS_SCHEMA).schema)
+    # The last batch brings late first days: it emits these areas' days and no other's.
+    assert {(r.country_code, r.report_time.day) for r in last.collect()} == {("AM", 1), ("AM", 2), ("XK", 1), ("XK", 3)}
     got = ST.latest_totals(SK.read_batches(spark, str(tmp_path / "out"), "totals"))
     all_rows = spark.createDataFrame([r for b in batches for r in b], DAILY)
     want = TT.running_totals(all_rows, balances)
