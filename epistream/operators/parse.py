@@ -9,8 +9,8 @@ from epistream import schemas as S
 from epistream.functions.parsing import decode_utf8, is_utf8, iso_timestamp, lenient_count
 
 
-def _tokens(text: Column) -> Column:
-    # Split at every comma, keeping trailing empty tokens.
+def tokens(text: Column) -> Column:
+    """A message's text split at every comma, trailing empty tokens included."""
     return F.split(text, ",", -1)
 
 
@@ -23,6 +23,11 @@ def _field(tokens: Column, position: int, kind: str) -> Column:
     return token
 
 
+def feed_fields(found: Column) -> list[Column]:
+    """The 16 typed fields of a message's tokens."""
+    return [_field(found, i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)]
+
+
 def parse_feed(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode and split every raw message into the 16 typed feed fields.
 
@@ -37,10 +42,8 @@ def parse_feed(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("m
     # it and run the split again. The fields are plain columns above it, so
     # only those that a query uses are parsed. Filters on carried log columns
     # still reach the scan.
-    tokens = raw.select(*carried, F.explode(F.array(_tokens(decode_utf8(F.col(value))))).alias("_tokens"))
-    return tokens.select(
-        *carried,
-        *[_field(F.col("_tokens"), i, kind).alias(name) for i, (name, kind) in enumerate(S.FEED_FIELDS)])
+    split = raw.select(*carried, F.explode(F.array(tokens(decode_utf8(F.col(value))))).alias("_tokens"))
+    return split.select(*carried, *feed_fields(F.col("_tokens")))
 
 
 def _reason(value: Column, n_tokens: Column, parsed: dict[str, Column]) -> Column:
@@ -75,7 +78,7 @@ def with_quarantine_reason(raw: DataFrame, value: str = "value") -> DataFrame:
     pushed beneath it, so the split and the parse run once per message
     instead of being inlined into the filter once per referenced field.
     """
-    split = raw.select("*", _tokens(decode_utf8(F.col(value))).alias("_tokens"))
+    split = raw.select("*", tokens(decode_utf8(F.col(value))).alias("_tokens"))
     fields = F.struct(
         F.size("_tokens").alias("_n_tokens"),
         *[_field(F.col("_tokens"), i, kind).alias(f"_p_{name}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epistream.functions.codec import encode_message
 from epistream.operators import aggregates as A
 from epistream.operators import enrich as E
+from epistream.operators import history as H
 from epistream.operators import lateness as LT
 from epistream.operators import parse as P
 from epistream.operators import ranking as R
@@ -187,3 +188,45 @@ def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = refresh_by_day(spark, feed_log(spark, tables_dir), fresh_folder(spark, "daily-refresh"), DAYS_PER_LOAD)
     return store.read("loads", REPORT)
+
+
+def repair_shifted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose fields shifted because a name holds commas, repaired where that is certain."""
+    return H.repair_shifted(feed_log(spark, tables_dir))
+
+
+def trusted_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store one trusted case history, with unusable messages and their reasons set aside."""
+    return store_history(spark, feed_log(spark, tables_dir), output_folder(spark, "trusted_history"))
+
+
+def store_history(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Replace the history under ``root``/history and the table of unusable messages beside it.
+
+    Messages are read once; both tables come from what was stored then.
+    """
+    read = H.read_messages(log)
+    read = spark.read.schema(read.schema).parquet(write_version(read, f"{root}/messages"))
+    write_version(read.where("reason is not null").select("msg_id", "reason"), f"{root}/unusable")
+    return spark.read.parquet(write_version(H.trusted_history(read), f"{root}/history"))
+
+
+def case_drilldown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table behind the dashboards: cases and deaths per 30 days at four levels."""
+    levels = H.drilldown(trusted_history_job(spark, tables_dir))
+    return spark.read.parquet(write_version(levels, output_folder(spark, "case_drilldown")))
+
+
+def outbreak_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's outbreak waves: when they began, peaked and ended, and how large they were."""
+    return H.outbreak_waves(trusted_history_job(spark, tables_dir))
+
+
+#: When the nowcast is made: the end of a week.
+NOWCAST_AT = "2021-12-30"
+
+
+def case_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many cases recent weeks will show once late reports are in."""
+    parsed = P.parse_feed(feed_log(spark, tables_dir), keep=("msg_id", "publish_time"))
+    return H.nowcast(parsed, NOWCAST_AT)
