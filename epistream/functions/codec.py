@@ -94,7 +94,8 @@ def sole_json_object(text: Column) -> Column:
     return F.when((F.try_variant_get(items, "$[1]", "bigint") == mark) & is_json_object(first), first)
 
 
-def _decode_field(parsed: Column, key: str, data_type: T.DataType) -> Column:
+def decode_field(parsed: Column, key: str, data_type: T.DataType) -> Column:
+    """One key of a parsed message as a value of the given type; NULL if it is missing or doesn't fit."""
     path = f"$.{key}"
     if isinstance(data_type, T.TimestampType):
         return utc_text_timestamp(F.try_variant_get(parsed, path, "string"))
@@ -111,6 +112,6 @@ def decode_columns(parsed: Column, topic: str, table_schema: T.StructType) -> li
     """Table columns read from a parsed message; a missing key gives NULL."""
     by_column = {key.lower(): key for key in TOPIC_KEYS[topic]}
     return [
-        _decode_field(parsed, by_column[field.name], field.dataType).alias(field.name)
+        decode_field(parsed, by_column[field.name], field.dataType).alias(field.name)
         for field in table_schema.fields
     ]

@@ -178,7 +178,7 @@ def daily_counts_feed_reconciliation(spark: SparkSession, tables_dir: str) -> Da
 
 
 #: Delivery days that the refresh job takes at once when it catches up on a whole log.
-DAYS_PER_LOAD = 120
+DAYS_PER_LOAD = 180
 
 
 def daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

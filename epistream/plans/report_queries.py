@@ -20,7 +20,8 @@ from epistream.operators import report as RP
 from epistream.operators.enrich import with_rates
 from epistream.operators.parse import parse_feed
 from epistream.operators.ranking import top_countries
-from epistream.session import ensure_utc, output_folder
+from epistream.session import ensure_utc, fresh_folder, output_folder
+from epistream.sources import incremental as IL
 from epistream.sources import results as RS
 from epistream.sources import tables as TB
 from epistream.sources.feed import read_table, spread_scan
@@ -103,6 +104,14 @@ def land_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_result_tables(spark, result_log(spark, tables_dir), _tables_root(spark), database=DATABASE)
 
 
+def incremental_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the result topics batch by batch, and report what each batch changed in each table."""
+    ensure_utc(spark)
+    # A batch is small, so its rows aren't spread over more tasks.
+    store = IL.land_new_batches(spark, read_table(spark, tables_dir, "result_log"), fresh_folder(spark, "incremental-landing"))
+    return store.read("landings", IL.REPORT)
+
+
 def published_week_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each published country week was revised, and when it last changed."""
     return RS.week_revisions(result_log(spark, tables_dir))
