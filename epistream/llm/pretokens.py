@@ -43,15 +43,22 @@ def stretches(text: str) -> Iterator[str]:
 
 
 class Memo(dict):
-    """Remembers results by key; starts afresh when it holds ``most`` of them."""
+    """Remembers results by key.
 
-    def __init__(self, compute: Callable[[str], Any], most: int = 400_000):
-        self.compute, self.most = compute, most
+    When it holds ``most`` of them, they become the older generation, and what is asked
+    for again moves back. So common keys stay, and memory is bounded.
+    """
+
+    def __init__(self, compute: Callable[[str], Any], most: int = 250_000):
+        self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> Any:
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) < 60:
             if len(self) >= self.most:
+                self.older = self.copy()
                 self.clear()
             self[key] = value
         return value
@@ -91,7 +98,11 @@ class TokenizerFile:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.byte_level_decoder = (parts.get("decoder") or {}).get("type") == "ByteLevel"
         self._added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
+        # A character that all names of added tokens share tells most texts apart from them.
+        shared = set.intersection(*map(set, self.added)) if self.added else set()
+        self._mark = min(shared, default="")
         self._normalizers = [self._normalizer(n) for n in _flat(parts["normalizer"], "normalizers")]
+        self._plain = str.lower if _lowered in self._normalizers else str
         pattern = self._pattern(_flat(parts["pre_tokenizer"], "pretokenizers"))
         self._pieces = regex.compile(pattern)
         words = f"[^{SPACE}]+"
@@ -139,16 +150,19 @@ class TokenizerFile:
         for stretch in stretches(text):
             yield self._units.findall(stretch)
 
-    def pieces(self, unit: str) -> Iterator[str]:
+    def pieces(self, unit: str) -> list[str]:
         """The normalised pieces of a unit; names of added tokens are pieces of their own."""
-        added = any(map(unit.__contains__, self.added))
-        for part in self._added.split(unit) if added else [unit]:
-            if part in self.added:
-                yield part
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            yield from self._pieces.findall(part)
+        if self.added and self._mark in unit and any(map(unit.__contains__, self.added)):
+            return [piece for part in self._added.split(unit)
+                    for piece in ([part] if part in self.added else self._pieces.findall(self._normalised(part)))]
+        return self._pieces.findall(self._normalised(unit))
+
+    def _normalised(self, text: str) -> str:
+        if text.isascii():
+            return self._plain(text)
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return text
 
     @staticmethod
     def spelled(piece: str) -> str:

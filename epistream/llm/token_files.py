@@ -90,7 +90,11 @@ class LibraryEncoder:
         self.dtype = np.uint16 if max(*file.vocabulary.values(), *file.added.values()) < 1 << 16 else np.uint32
         self.letter = np.dtype(self.dtype).char
         self.pieces = Memo(self._ids)
-        self.units = Memo(lambda unit: b"".join(map(self.pieces.__getitem__, file.pieces(unit))))
+        self.units = Memo(self._unit_ids)
+
+    def _unit_ids(self, unit: str) -> bytes:
+        pieces = self.file.pieces(unit)
+        return self.pieces[pieces[0]] if len(pieces) == 1 else b"".join([self.pieces[p] for p in pieces])
 
     def _ids(self, piece: str) -> bytes:
         if piece in self.file.added:
