@@ -106,8 +106,8 @@ class TokenizerFile:
         pattern = self._pattern(_flat(parts["pre_tokenizer"], "pretokenizers"))
         self._pieces = regex.compile(pattern)
         words = f"[^{SPACE}]+"
-        keeps_space = rf"|[{SPACE}]+" in pattern
-        self._units = re.compile(f"[{SPACE}]*{words}|[{SPACE}]+" if keeps_space else words)
+        self._words_only = rf"|[{SPACE}]+" not in pattern
+        self._units = re.compile(words if self._words_only else f"[{SPACE}]*{words}|[{SPACE}]+")
 
     @staticmethod
     def _normalizer(part: dict) -> Callable[[str], str]:
@@ -148,7 +148,9 @@ class TokenizerFile:
         Each unit's pieces are the same wherever it stands.
         """
         for stretch in stretches(text):
-            yield self._units.findall(stretch)
+            # Python's own split also takes the four ASCII separators for white space.
+            plain = self._words_only and not any(map(stretch.__contains__, "\x1c\x1d\x1e\x1f"))
+            yield stretch.split() if plain else self._units.findall(stretch)
 
     def pieces(self, unit: str) -> list[str]:
         """The normalised pieces of a unit; names of added tokens are pieces of their own."""
