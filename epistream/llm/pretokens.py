@@ -49,7 +49,7 @@ class Memo(dict):
     for again moves back. So common keys stay, and memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[str], Any], most: int = 250_000):
+    def __init__(self, compute: Callable[[str], Any], most: int = 200_000):
         self.compute, self.most, self.older = compute, most, {}
 
     def __missing__(self, key: str) -> Any:
