@@ -143,7 +143,9 @@ def test_register_result_tables_is_idempotent(spark, tmp_path):
     assert spark.table("idem_test.global_results").count() == 1
     described = TB.describe_result_tables(spark, "idem_test").collect()
     assert len(described) == 40
-    assert ("country_results", 6, "death_rate", "decimal(10,6)") in [tuple(r) for r in described]
+    rows = [tuple(r) for r in described]
+    assert ("country_results", 6, "death_rate", "decimal(10,6)", 0) in rows
+    assert ("global_results", 7, "extracted_timestamp", "timestamp", 1) in rows
 
 
 def test_landing_replaces_tables_and_accounts_for_dropped_messages(spark, tmp_path):
