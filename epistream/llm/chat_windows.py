@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 END = "</turn>\n"
+#: Most turns of a conversation that are held in one row.
+SECTION = 512
 ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
 
@@ -35,18 +37,19 @@ def _written(turn: Column, mark: str) -> Column:
     return F.concat(F.lit(f"<{mark} "), turn["role"], F.lit(">"), turn["text"], F.lit(END))
 
 
-def _starts(ends: Column, room: Column) -> Column:
+def _starts(turns: Column, room: Column) -> Column:
     """Where windows begin: at a turn that no longer fits after the last beginning.
 
-    ``ends`` are the running token sums; turns count from 1.
+    Turns count from 1; their ``end`` is the running token sum of the conversation.
     """
     def step(state: Column, at: Column) -> Column:
-        fits = F.element_at(ends, at) - state["before"] <= room
-        return F.when(fits, state).otherwise(F.struct(
-            F.element_at(ends, at - 1).alias("before"), F.concat(state["starts"], F.array(at)).alias("starts")))
+        turn = F.element_at(turns, at)
+        return F.when(turn["end"] - state["before"] <= room, state).otherwise(F.struct(
+            (turn["end"] - turn["tokens"]).alias("before"), F.concat(state["starts"], F.array(at)).alias("starts")))
 
-    first = F.struct(F.lit(0).cast("long").alias("before"), F.array(F.lit(1)).alias("starts"))
-    later = F.when(F.size(ends) > 1, F.sequence(F.lit(2), F.size(ends))).otherwise(F.array().cast("array<int>"))
+    opening = F.element_at(turns, 1)
+    first = F.struct((opening["end"] - opening["tokens"]).alias("before"), F.array(F.lit(1)).alias("starts"))
+    later = F.when(F.size(turns) > 1, F.sequence(F.lit(2), F.size(turns))).otherwise(F.array().cast("array<int>"))
     return F.aggregate(later, first, step)["starts"]
 
 
@@ -63,40 +66,55 @@ def _loss_spans(again: Column, fresh: Column) -> Column:
     return F.aggregate(fresh, first, step)["spans"]
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tokens: str | None = None) -> DataFrame:
     """Format ``conv_id``, ``turn``, ``role``, ``text`` rows into windows.
 
     Returns ``conv_id``, ``window`` (from 0), ``text``, ``n_tokens`` and ``loss``, the
-    spans to learn from. Tokens are estimated as a third of a turn's written bytes. Up
+    spans to learn from. The column ``tokens`` says how many tokens each written turn
+    has (null: none); without it they are estimated as a third of the written bytes. Up
     to ``history`` turns are repeated while they take at most a quarter of the
     budget. Turns are never cut: one that exceeds what is left has a window to itself.
 
+    Conversations of any length are formatted in sections of ``SECTION`` turns, so no
+    row holds more than a section; a window ends where its section does, and at most
+    ``SECTION`` turns can be repeated.
+
     Rows go by ``turn``, then role and text; repeated rows are turns of their own.
     Null texts and roles count as empty, and a null ``conv_id`` is a conversation.
     """
-    rows = turns.select("conv_id", "turn", *(
-        escaped(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("role", "text")))
-    rows = rows.withColumn("tokens", F.ceil(
-        (F.octet_length("role") + F.octet_length("text") + len("<turn >" + END)) / 3).cast("long"))
+    estimated = F.ceil((F.octet_length("role") + F.octet_length("text") + len("<turn >" + END)) / 3).cast("long")
+    rows = turns.select("conv_id", "turn", *(escaped(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("role", "text")),
+                        (F.coalesce(F.col(tokens).cast("long"), F.lit(0)) if tokens else F.lit(None)).alias("tokens"))
+    rows = rows if tokens else rows.withColumn("tokens", estimated)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.select("*", F.row_number().over(order).alias("place"), F.sum("tokens").over(
         order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"))
-    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(
-        F.struct("place", "end", "tokens", "role", "text"))).alias("turns"))
+    # All of this is grouped by conversation, so texts are shuffled once.
+    sections = rows.groupBy("conv_id", F.floor((F.col("place") - 1) / SECTION).alias("section")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "end", "tokens", "role", "text"))).alias("turns"))
+    order = Window.partitionBy("conv_id").orderBy("section")
     system = F.filter(F.slice("turns", 1, 1), lambda t: t["role"] == "system")
-    whole = whole.select("conv_id", "turns", F.col("turns")["end"].alias("ends"), system.alias("system")) \
-        .withColumn("fixed", F.coalesce(F.get("system", F.lit(0))["tokens"], F.lit(0)))
-    room = F.lit(budget) - F.col("fixed") - budget // 4
-    starts = whole.withColumn("starts", _starts(F.col("ends"), room))
-    spans = starts.select("conv_id", "turns", "system", "ends", F.posexplode("starts").alias("window", "start"), "starts")
-    following = F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns") + 1)
-    before = F.get("ends", F.col("start") - 2)
-    repeated = F.filter("turns", lambda t: (
-        (t["place"] < F.col("start")) & (t["place"] >= F.col("start") - history)
-        & (t["place"] > F.size("system")) & (before - t["end"] + t["tokens"] <= budget // 4)))
-    parts = spans.select(
-        "conv_id", "window", F.slice("turns", F.col("start"), following - F.col("start")).alias("fresh"),
-        F.when(F.col("start") > 1, F.concat("system", repeated)).otherwise(F.slice("turns", 1, 0)).alias("repeated"))
+    latest = F.filter("turns", lambda t: t["place"] > (F.col("section") + 1) * SECTION - history)
+    sections = sections.select(
+        "conv_id", "section", "turns", F.first(system).over(order).alias("system"),
+        F.coalesce(F.lag(latest).over(order), F.slice("turns", 1, 0)).alias("earlier"))
+    room = F.lit(budget - budget // 4) - F.coalesce(F.get("system", F.lit(0))["tokens"], F.lit(0))
+    sections = sections.withColumn("starts", _starts(F.col("turns"), room))
+    sections = sections.withColumn("done", F.coalesce(F.sum(F.size("starts")).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int"))
+
+    def window(start: Column, number: Column) -> Column:
+        following = F.coalesce(F.get("starts", number + 1), F.size("turns") + 1)
+        opening = F.element_at("turns", start)
+        repeated = F.filter(F.concat("earlier", "turns"), lambda t: (
+            (t["place"] < opening["place"]) & (t["place"] >= opening["place"] - history)
+            & (t["place"] > F.size("system"))
+            & (opening["end"] - opening["tokens"] - t["end"] + t["tokens"] <= budget // 4)))
+        return F.struct(
+            (F.col("done") + number).alias("window"), F.slice("turns", start, following - start).alias("fresh"),
+            F.when(opening["place"] > 1, F.concat("system", repeated)).otherwise(F.slice("turns", 1, 0)).alias("repeated"))
+
+    parts = sections.select("conv_id", F.inline(F.transform("starts", window)))
     written = parts.select(
         "conv_id", "window", "fresh",
         F.array_join(F.transform("repeated", lambda t: _written(t, "again")), "").alias("again"),
