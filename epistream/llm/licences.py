@@ -9,7 +9,9 @@ from the longest to the shortest and use up the sentences that they match.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,10 @@ NAMES = {
                      "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0",
                      "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL-2.0"],
+    "ISC": ["ISC License", "ISC"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License", "Zlib"],
 }
 #: How sentences name a licence.
 FORMS = ["licensed under {}", "licensed under the {}", "released under {}", "released under the {}",
@@ -49,6 +55,16 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v.",
                 "Mozilla Public License Version 2.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions:"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International Public License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International Public License"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International Public License"],
@@ -90,12 +106,14 @@ _MARKS = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|\d+\.(?!\d)|-)[ \t]*", re.M
 _OTHER = re.compile(r"[^0-9a-z.+]+")
 #: Every known sentence holds one of these, so texts without them are done at once.
 CUES = ("licen", "released", "distributed", "permission", "copyright", "redistribution", "cc0")
-#: What varies in normalised sentences: the licensed thing, the holder's name and a closing (the "License").
-_VARIES = re.compile(
-    r"^this (?:\w+ )?(?:project|software|program|library|package|repository|module|file|code|work|document) is "
-    r"(?:free software ?|(?=licensed |released |distributed ))"
-    r"|^(?:neither the names? of .*?)?\bnor the names of (?:its|their|any) (?=contributors may be used )"
-    r"| the license$")
+#: How normalised sentences may open: with the licensed thing, or with the holder's name, however long.
+_THING = re.compile(
+    r"this (?:\w+ )?(?:project|software|program|library|package|repository|module|file|code|work|document) is "
+    r"(?:free software ?|(?=licensed |released |distributed ))")
+_HOLDER = re.compile(r"neither the names? of ")
+_OTHERS = re.compile(r"\bnor the names of (?:its|their|any) (?=contributors may be used )")
+#: How they may close, after naming a licence.
+CLOSING = " the license"
 
 
 def normalised(sentence: str) -> str:
@@ -104,9 +122,15 @@ def normalised(sentence: str) -> str:
     return " ".join(w for w in (word.strip(".") for word in words) if w)
 
 
-def core(sentence: str) -> str:
-    """A normalised sentence without what varies between its uses."""
-    return _VARIES.sub("", sentence)
+def _opening(text: str, at: int, others: list[int]) -> int:
+    """Where the sentence that begins at ``at`` goes on after what varies.
+
+    ``others`` are the places after "nor the names of its" and the like.
+    """
+    if found := _THING.match(text, at) or _OTHERS.match(text, at):
+        return found.end()
+    after = bisect_right(others, at) if _HOLDER.match(text, at) else len(others)
+    return others[after] if after < len(others) else at
 
 
 def _knowledge() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
@@ -119,30 +143,40 @@ def _knowledge() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
         terms, later = GNU_TERMS.format(kind), GNU_VERSION.format(version)
         known |= {terms: f"terms {kind}", later: f"version {version}", f"{terms}, {later}": f"names {licence}"}
         rules.append((licence, [f"terms {kind}", f"version {version}"]))
-    return {core(normalised(text)): name for text, name in known.items()}, sorted(rules, key=lambda r: -len(r[1]))
+    sentences = {normalised(text): name for text, name in known.items()}
+    return ({text[_opening(text, 0, [m.end() for m in _OTHERS.finditer(text)]):]: name for text, name in sentences.items()},
+            sorted(rules, key=lambda r: -len(r[1])))
 
 
 KNOWN, RULES = _knowledge()
-#: Characters of the longest known sentence, with room for a holder's name.
-LONGEST = max(map(len, KNOWN)) + 200
+#: Known sentences by their first word, the longest first.
+BY_WORD = {word: sorted((k for k in KNOWN if k.split(" ", 1)[0] == word), key=len, reverse=True)
+           for word in {k.split(" ", 1)[0] for k in KNOWN}}
 
 
-def sentences(text: str) -> Iterator[str]:
-    """Normalised sentences of prose and of comments, across wrapped lines.
+def known_sentences(text: str) -> Iterator[str]:
+    """Identifiers of the known sentences in prose and comments, across wrapped lines, in order.
 
-    Lines that are a sentence by themselves also count where no stop ends the one before.
+    Lines that are a sentence by themselves also count where no stop ends the one
+    before; of several sentences that begin at a line, the longest counts. The time
+    grows in proportion to the text, however short its lines are.
     """
     for stretch in _END.split(_MARKS.sub("", text)):
         lines = [n for n in map(normalised, stretch.split("\n")) if n]
-        at = 0
-        while at < len(lines):
-            joined, upto, best = lines[at], at + 1, (at + 1, lines[at])
-            while upto < len(lines) and len(joined) <= LONGEST:
-                joined, upto = f"{joined} {lines[upto]}", upto + 1
-                if core(joined) in KNOWN:
-                    best = upto, joined
-            at = best[0]
-            yield best[1]
+        whole, starts = " ".join(lines), list(accumulate((len(n) + 1 for n in lines), initial=0))
+        ends, others, done = {s - 1 for s in starts}, [m.end() for m in _OTHERS.finditer(whole)], 0
+        for start in starts[:-1]:
+            if start < done:
+                continue
+            body = _opening(whole, start, others)
+            space = whole.find(" ", body)
+            for known in BY_WORD.get(whole[body:space if space >= 0 else None], ()):
+                end = body + len(known)
+                closed = end + len(CLOSING) if whole.startswith(CLOSING, end) else end
+                if (end in ends or closed in ends) and whole.startswith(known, body):
+                    done = closed if closed in ends else end
+                    yield KNOWN[known]
+                    break
 
 
 def recognised(text: str | None) -> tuple[list[str], list[str]]:
@@ -150,7 +184,7 @@ def recognised(text: str | None) -> tuple[list[str], list[str]]:
     lower = (text or "").lower()
     if not any(cue in lower for cue in CUES):
         return [], []
-    found = [KNOWN[n] for n in map(core, sentences(text)) if n in KNOWN]
+    found = list(known_sentences(text))
     left, licences = list(found), []
     for licence, sequence in RULES:
         at = 0

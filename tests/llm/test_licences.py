@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from epistream.llm import licences as L
 
 
@@ -46,3 +48,23 @@ def test_common_notices():
             marked = "\n".join(mark + line for line in text.split("\n"))
             assert L.recognised(marked)[1] == [licence], marked
     assert L.recognised("This project is not licensed under the MIT License.")[1] == []
+
+
+def test_more_licence_texts():
+    isc = "Copyright (c) 2021, A. Name\n\n" + L.NOTICES["ISC"][0].replace("software for", "software\nfor")
+    zlib = "This software is provided 'as-is'.\n\n" + L.NOTICES["Zlib"][0].replace(", and", ",\nand") + "\n\n1. The origin"
+    for text, licence in ((isc, "ISC"), (zlib, "Zlib"), (L.NOTICES["Unlicense"][0], "Unlicense"),
+                          ("Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING", "EPL-2.0")):
+        assert L.recognised(text)[1] == [licence]
+    holder = "the " + "very " * 300 + "long name of a company nor"
+    bsd = "\n".join(L.SENTENCES[s] for s in ("redistribution", "source", "binary", "endorsement"))
+    assert L.recognised(bsd.replace("the copyright holder nor", holder))[1] == ["BSD-3-Clause"]
+
+
+def test_time_grows_with_length_alone():
+    """A megabyte of short lines, and of lines that begin as known sentences do."""
+    for line in ("abc", "licensed under", "neither the name of", "this software is", "permission is hereby"):
+        text = "licence\n" + f"{line}\n" * (1_000_000 // (len(line) + 1))
+        began = time.process_time()
+        assert L.recognised(text + "\nReleased under the MIT License.")[1] == ["MIT"]
+        assert time.process_time() - began < 10
