@@ -28,6 +28,8 @@ INDEX = ("part int, segment int, doc_ids array<long>, first_words binary, "
          "terms binary, bounds binary, positions binary")
 MATCHES = "part int, segment int, place int, doc_id long, n_words long, hits array<int>, items array<string>"
 BLOCK_WORDS = 1 << 20
+#: Positions of rarest terms that are tried at once.
+CANDIDATES = 1 << 20
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -55,12 +57,16 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Phrases:
-    """Windows ``starts[i] : starts[i] + sizes[i]`` of ``names``, each of an item."""
+    """Different windows ``starts[i] : starts[i] + sizes[i]`` of ``names``.
+
+    The items that hold window ``i`` are ``owners[bounds[i]:bounds[i + 1]]``, as places in ``items``.
+    """
 
     names: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     owners: np.ndarray
+    bounds: np.ndarray
     items: list[str]
 
 
@@ -79,7 +85,16 @@ def phrase_blocks(items: DataFrame, width: int, most: int = BLOCK_WORDS) -> Iter
         starts = np.concatenate((whole, first[short]))
         sizes = np.concatenate((np.full(len(whole), width), np.diff(first)[short]))
         owners = np.searchsorted(first, starts, side="right") - 1
-        return Phrases(names, starts, sizes, owners, [i for i, _ in held])
+        # Windows as rows of equal width: their size, then their terms.
+        rows = np.zeros((len(starts), width + 1), np.uint64)
+        rows[:, 0] = sizes
+        for offset in range(width):
+            inside = offset < sizes
+            rows[inside, offset + 1] = names[starts[inside] + offset]
+        _, once, same = np.unique(rows.view(f"V{8 * (width + 1)}").ravel(), return_index=True, return_inverse=True)
+        pairs = np.unique(np.stack((same, owners), 1), axis=0)
+        return Phrases(names, starts[once], sizes[once], pairs[:, 1],
+                       np.searchsorted(pairs[:, 0], np.arange(len(once) + 1)), [i for i, _ in held])
 
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
     for item, text in rows.toLocalIterator():
@@ -106,15 +121,14 @@ class Segment:
         # Postings in one rising sequence: term number, then position.
         self.postings = np.repeat(np.arange(len(self.terms)), np.diff(self.bounds)) * self.span + self.positions
 
-    def matches(self, phrases: Phrases, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases found, and the position at which each begins.
+    def matches(self, phrases: Phrases, slack: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Phrases found, and the position at which each begins, in parts of bounded size.
 
         With ``slack``, every term may stand so many words before or after its
         place in the phrase, as seen from the rarest one.
         """
-        nothing = np.empty(0, np.int64), np.empty(0, np.int64)
         if not len(self.terms) or not len(phrases.starts):
-            return nothing
+            return
         term = np.searchsorted(self.terms, phrases.names).clip(max=len(self.terms) - 1)
         count = np.where(self.terms[term] == phrases.names, np.diff(self.bounds)[term], 0)
         widest = int(phrases.sizes.max())
@@ -123,28 +137,26 @@ class Segment:
         at = np.where(inside, phrases.starts[:, None] + offsets, phrases.starts[:, None])
         counts = np.where(inside, count[at], np.iinfo(np.int64).max)
         alive = np.flatnonzero(counts.min(axis=1) > 0)
-        if not len(alive):
-            return nothing
         ranked = np.argsort(counts[alive], axis=1, kind="stable")
         rarest = term[at[alive, ranked[:, 0]]]
-        sizes = self.bounds[rarest + 1] - self.bounds[rarest]
-        which = np.repeat(np.arange(len(alive)), sizes)
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        begin = self.positions[self.bounds[rarest][which] + within] - ranked[which, 0]
         size = phrases.sizes[alive]
-        text = np.searchsorted(self.first, begin, side="right") - 1
-        fits = (begin >= 0) & (begin + size[which] <= self.first[(text + 1).clip(0, len(self.first) - 1)])
-        which, begin = which[fits], begin[fits]
-        for turn in range(1, widest):
-            place = ranked[which, turn]
-            needed = place < size[which]
-            wanted = term[at[alive[which], place]] * self.span
-            low = np.maximum(begin + place - slack, 0)
-            found = np.searchsorted(self.postings, wanted + low)
-            near = self.postings[found.clip(max=len(self.postings) - 1)]
-            good = ~needed | ((found < len(self.postings)) & (near <= wanted + begin + place + slack))
-            which, begin = which[good], begin[good]
-        return alive[which], begin
+        tried = np.cumsum(np.append(0, self.bounds[rarest + 1] - self.bounds[rarest]))
+        for low in range(0, int(tried[-1]), CANDIDATES):
+            candidate = np.arange(low, min(low + CANDIDATES, int(tried[-1])))
+            which = np.searchsorted(tried, candidate, side="right") - 1
+            begin = self.positions[self.bounds[rarest][which] + candidate - tried[which]] - ranked[which, 0]
+            text = np.searchsorted(self.first, begin, side="right") - 1
+            fits = (begin >= 0) & (begin + size[which] <= self.first[(text + 1).clip(0, len(self.first) - 1)])
+            which, begin = which[fits], begin[fits]
+            for turn in range(1, widest):
+                place = ranked[which, turn]
+                needed = place < size[which]
+                wanted = term[at[alive[which], place]] * self.span
+                found = np.searchsorted(self.postings, wanted + np.maximum(begin + place - slack, 0))
+                near = self.postings[found.clip(max=len(self.postings) - 1)]
+                good = ~needed | ((found < len(self.postings)) & (near <= wanted + begin + place + slack))
+                which, begin = which[good], begin[good]
+            yield alive[which], begin
 
 
 def search(index: DataFrame, items: DataFrame, width: int = 10, slack: int = 0) -> DataFrame:
@@ -162,17 +174,20 @@ def search(index: DataFrame, items: DataFrame, width: int = 10, slack: int = 0)
                 for number in range(len(batch)):
                     row = batch.slice(number, 1).to_pylist()[0]
                     segment = Segment(row)
-                    found, begin = segment.matches(phrases, slack)
                     change = np.zeros(segment.first[-1] + 1, np.int64)
-                    np.add.at(change, begin, 1)
-                    np.add.at(change, begin + phrases.sizes[found], -1)
+                    pairs = np.empty((0, 2), np.int64)
+                    for found, begin in segment.matches(phrases, slack):
+                        np.add.at(change, begin, 1)
+                        np.add.at(change, begin + phrases.sizes[found], -1)
+                        text = np.searchsorted(segment.first, begin, side="right") - 1
+                        pairs = np.unique(np.concatenate((pairs, np.stack((text, found), 1))), axis=0)
                     hits = np.flatnonzero(np.cumsum(change[:-1]) > 0)
                     count = len(row["doc_ids"])
                     bounds = np.searchsorted(hits, segment.first)
-                    text = np.searchsorted(segment.first, begin, side="right") - 1
-                    items: list[list[str]] = [[] for _ in range(count)]
-                    for one, owner in np.unique(np.stack((text, phrases.owners[found]), 1), axis=0):
-                        items[one].append(phrases.items[owner])
+                    items: list[set[str]] = [set() for _ in range(count)]
+                    for one, window in pairs:
+                        owners = phrases.owners[phrases.bounds[window]:phrases.bounds[window + 1]]
+                        items[one].update(phrases.items[owner] for owner in owners)
                     local = hits - np.repeat(segment.first[:-1], np.diff(bounds))
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([row["part"]] * count, pa.int32()),
@@ -182,10 +197,10 @@ def search(index: DataFrame, items: DataFrame, width: int = 10, slack: int = 0)
                         "n_words": np.diff(segment.first),
                         "hits": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                          pa.array(local, pa.int32())),
-                        "items": pa.array(items, pa.list_(pa.string()))})
+                        "items": pa.array(map(list, items), pa.list_(pa.string()))})
         return run
 
-    none = Phrases(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)), [])
+    none = Phrases(*(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)), np.zeros(1, np.int64), [])
     blocks = list(phrase_blocks(items, width)) or [none]
     found = index.mapInArrow(look_up(blocks[0]), MATCHES)
     for phrases in blocks[1:]:

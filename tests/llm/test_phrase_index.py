@@ -59,10 +59,31 @@ def test_matches_direct_search(spark, monkeypatch):
     got = {r.doc_id: (r.n_words, sorted(r.hits), r["items"]) for r in P.search(index, wanted, 10).collect()}
     assert got == want
     monkeypatch.setattr(P.phrase_blocks, "__defaults__", (50,))
+    monkeypatch.setattr(P, "CANDIDATES", 7)
     got = {r.doc_id: (r.n_words, sorted(r.hits), r["items"]) for r in P.search(index, wanted, 10).collect()}
     assert got == want
 
 
+def test_one_word_repeated():
+    """An item and a document of one word each, many times: a window is looked up once, in parts."""
+    data = np.frombuffer(b"ha " * 1_000_000, np.uint8)
+    names = split_words(data, np.array([0, len(data)]), SPACED).names
+    size = len(names)
+    segment = P.Segment({"first_words": np.array([0, size]).tobytes(), "terms": names[:1].tobytes(),
+                         "bounds": np.array([0, size]).tobytes(), "positions": np.arange(size, dtype=np.uint32).tobytes()})
+    phrases = P.Phrases(names[:1000], np.array([0]), np.array([10]), np.array([0]), np.array([0, 1]), ["a"])
+    found = [len(begin) for _, begin in segment.matches(phrases)]
+    assert sum(found) == size - 9 and max(found) <= P.CANDIDATES
+
+
+def test_equal_windows_are_one_phrase(spark):
+    items = spark.createDataFrame([(1, "ha " * 1000), (2, "ha " * 12), (3, "ha ha")], "item_id long, text string")
+    block, = P.phrase_blocks(items, 10)
+    assert sorted(block.sizes) == [2, 10]
+    assert [[block.items[o] for o in block.owners[a:b]] for a, b in zip(block.bounds, block.bounds[1:])] in (
+        [["3"], ["1", "2"]], [["1", "2"], ["3"]])
+
+
 def test_proximity(spark):
     index = P.build_index(spark.createDataFrame(
         [(1, "red big fox runs"), (2, "red fox runs"), (3, "red runs fox"), (4, "red a b c fox runs")],
