@@ -26,14 +26,6 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MOST_LABELS = 20_000
 
 
-def _characters(data: np.ndarray) -> dict[str, np.ndarray]:
-    starts = (data & 0xC0) != 0x80
-    return {
-        "chars": starts, "symbols": np.isin(data, np.frombuffer(SYMBOLS, np.uint8)),
-        "digits": (data >= 0x30) & (data <= 0x39), "upper": (data >= 0x41) & (data <= 0x5A),
-        "marks": (data > 0x20) & (data < 0x30) | (data >= 0x3A) & (data <= 0x40)}
-
-
 def _within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many flags are set in each range ``bounds[i]:bounds[i + 1]``."""
     sums = np.concatenate(([0], np.cumsum(flags)))
@@ -55,7 +47,8 @@ def _again(names: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def statistics(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The rule counts of each text, and what the forest looks at."""
     words, lines = split_words(data, bounds, SPACED), split_words(data, bounds, LINES)
-    kinds = _characters(data)
+    letters = (data & 0xC0) != 0x80
+    symbols = np.isin(data, np.frombuffer(SYMBOLS, np.uint8))
     edge = np.zeros(len(data) + 1, np.int64)
     np.add.at(edge, words.starts, 1)
     np.add.at(edge, words.ends, -1)
@@ -71,8 +64,8 @@ def statistics(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarr
     spoken = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     _, later = _again(lines.names, lines.text_of_word())
     counts = {
-        "n_words": n_words, "word_chars": _within(kinds["chars"] & (np.cumsum(edge[:-1]) > 0), bounds),
-        "n_symbols": _within(kinds["symbols"], bounds), "n_dup_lines": _within(later & spoken, lines.first),
+        "n_words": n_words, "word_chars": _within(letters & (np.cumsum(edge[:-1]) > 0), bounds),
+        "n_symbols": _within(symbols, bounds), "n_dup_lines": _within(later & spoken, lines.first),
         "n_repeat_words": _within(np.cumsum(change[:-1]) > 0, words.first)}
     doubled = np.zeros(len(words.names), bool)
     doubled[1:] = (words.names[1:] == words.names[:-1]) & (words.text_of_word()[1:] == words.text_of_word()[:-1])
