@@ -6,6 +6,8 @@ them. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,20 @@ from epistream.llm import bpe_stream, near_duplicates, phrase_index, quality, su
 from epistream.llm.queries import documents, tokenizer_path
 
 
+#: The columns that stages know. Others are passed on as they are.
+DOCUMENT = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def _aside(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` in the columns of ``docs``, none of which its own results can replace."""
+    names = {name: name if name in DOCUMENT else f"passed on {place}" for place, name in enumerate(docs.columns)}
+    return work(docs.withColumnsRenamed(names)).select(*(F.col(f"`{now}`").alias(name) for name, now in names.items()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break the quality rules or are odd by their statistics."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality.judged(docs, labels).where("kept").select(*docs.columns)
+    return _aside(docs, lambda rows: quality.judged(rows, labels).where("kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,10 +38,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def substring_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of fifty words that an earlier document holds; emptied documents go."""
-    cut = substring_dedup.without_repeats(docs).where("n_words > n_removed or n_removed = 0")
-    changed = F.col("n_removed") > 0
-    return cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
-        .select(*docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        left = substring_dedup.without_repeats(rows).where("n_words > n_removed or n_removed = 0")
+        return left.withColumn("n_chars", F.when(
+            F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+
+    return _aside(docs, cut)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
