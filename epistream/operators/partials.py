@@ -7,6 +7,7 @@ message touches only the windows it belongs to.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,50 +34,100 @@ def window_start(time: Column, days: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, length))
 
 
+def _part_type(part: str) -> str:
+    function, measure = part.split("_", 1)
+    if function == "count":
+        return "long"
+    if measure not in _COUNTS:
+        return "double"
+    return "decimal(38,0)" if function == "sum" else "long"
+
+
+def _part_of_message(part: str) -> Column:
+    function, measure = part.split("_", 1)
+    value = F.col(measure)
+    return (value.isNotNull() if function == "count" else value).cast(_part_type(part)).alias(part)
+
+
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+WORD_BITS = 64
+
+
 @dataclass(frozen=True)
 class Kept:
-    """How a result is kept: its keys, the measures of each key and the days of a slice.
+    """How a result is kept: its keys, the partial aggregates of each key and the days of a slice.
 
+    A partial aggregate is named by its function and its measure, such as ``sum_death_rate``.
     ``finish`` turns kept rows into the result's own columns.
     """
 
     keys: tuple[str, ...]
-    measures: tuple[str, ...]
+    parts: tuple[str, ...]
     days: int
     finish: Callable[[DataFrame], DataFrame]
 
     @property
     def schema(self) -> str:
-        """Columns of the stored rows. ``days`` are the delivery days of the last load's messages."""
-        columns = [f"{k} {_KEY_TYPES.get(k, 'long')}" for k in self.keys] + ["first_day date", "days array<date>"]
-        for m in self.measures:
-            whole = m in _COUNTS
-            columns += [f"sum_{m} {'decimal(38,0)' if whole else 'double'}", f"count_{m} long",
-                        f"min_{m} {'long' if whole else 'double'}", f"max_{m} {'long' if whole else 'double'}"]
-        return ", ".join(columns)
+        """Columns of the stored rows.
+
+        ``first_day`` is the delivery day of a row's first message and ``days`` are those of the
+        last load's messages. Both are NULL where loads don't track delivery days.
+        """
+        columns = [f"{k} {_KEY_TYPES.get(k, 'long')}" for k in self.keys] + [f"{p} {_part_type(p)}" for p in self.parts]
+        return ", ".join([*columns, "first_day date", "days array<date>"])
+
+    @property
+    def inputs(self) -> set[str]:
+        """The columns of rated messages that the result is made of."""
+        derived = {"continent": "country_code", "window_start": "extracted_timestamp"}
+        return {derived.get(k, k) for k in self.keys} | {p.split("_", 1)[1] for p in self.parts}
 
     def slice_of(self, time: Column) -> Column:
         return F.coalesce(F.date_format(window_start(time, self.days), "yyyy-MM-dd"), F.lit(NO_TIME))
 
-    def merged(self, kept: DataFrame, rated: DataFrame) -> DataFrame:
-        """The kept rows with the messages of ``rated`` (with their delivery ``day``) added."""
+    def merged(self, kept: DataFrame, rated: DataFrame, delivered: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        """The kept rows with the messages of ``rated`` added.
+
+        Messages and kept rows are aggregated together, so each crosses the network once at most.
+        To track delivery days, give the first and last ``day`` that the messages can have.
+        """
         if "window_start" in self.keys:
             rated = rated.where(F.col("extracted_timestamp").isNotNull()) \
                 .withColumn("window_start", window_start(F.col("extracted_timestamp"), self.days))
         if "continent" in self.keys:
             rated = with_continent(rated)
-        fresh = rated.groupBy(*self.keys, "day").agg(F.min("day").alias("first_day"), *[a for m in self.measures for a in (
-            F.sum(F.col(m).cast("decimal(38,0)") if m in _COUNTS else F.col(m)).alias(f"sum_{m}"),
-            F.count(m).alias(f"count_{m}"), F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}"))])
-        before = kept.drop("days").withColumn("day", F.lit(None).cast("date"))
-        together = before.unionByName(fresh).groupBy(*self.keys).agg(
-            F.min("first_day").alias("first_day"), F.collect_set("day").alias("days"),
-            *[a for m in self.measures for a in (
-                F.sum(f"sum_{m}").cast("decimal(38,0)" if m in _COUNTS else "double").alias(f"sum_{m}"),
-                F.sum(f"count_{m}").alias(f"count_{m}"),
-                F.min(f"min_{m}").alias(f"min_{m}"), F.max(f"max_{m}").alias(f"max_{m}"))])
+        fresh = [*self.keys, *[_part_of_message(p) for p in self.parts]]
+        before = [*self.keys, *self.parts]
+        merge = [_MERGE[p.split("_", 1)[0]](p).cast(_part_type(p)).alias(p) for p in self.parts]
+        days = []
+        if delivered:
+            # A load's days are kept as bits while rows are merged: sets would not fit Spark's fast hash aggregate.
+            first, last = delivered
+            place = F.datediff("day", F.lit(first))
+            words = [f"_days_{i}" for i in range((last - first).days // WORD_BITS + 1)]
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(WORD_BITS - 1))
+            fresh += [F.col("day").alias("first_day"), F.col("day").alias("_from"), F.col("day").alias("_to"), *[
+                F.when(F.floor(place / WORD_BITS) == i, bit).otherwise(F.lit(0).cast("long")).alias(w)
+                for i, w in enumerate(words)]]
+            no_day = F.lit(None).cast("date")
+            before += ["first_day", no_day.alias("_from"), no_day.alias("_to"), *[F.lit(0).cast("long").alias(w) for w in words]]
+            merge += [F.min("first_day").alias("first_day"), F.min("_from").alias("_from"), F.max("_to").alias("_to"),
+                      *[F.bit_or(w).alias(w) for w in words]]
+            days = ["first_day", _set_days(first, words).alias("days")]
+        together = kept.select(*before).unionByName(rated.select(*fresh)).groupBy(*self.keys)
+        rows = together.agg(*merge) if merge else together.agg(F.count(F.lit(1)).alias("_n"))
         time = "window_start" if "window_start" in self.keys else "extracted_timestamp"
-        return together.withColumn(SLICE, self.slice_of(F.col(time)))
+        return rows.select(*self.keys, *self.parts, *days, self.slice_of(F.col(time)).alias(SLICE))
+
+
+def _set_days(first: dt.date, words: list[str]) -> Column:
+    """The days between ``_from`` and ``_to`` whose bits are set, counted from ``first``."""
+    def is_set(day: Column) -> Column:
+        place = F.datediff(day, F.lit(first))
+        word = F.get(F.array(*words), F.floor(place / WORD_BITS).cast("int"))
+        return F.getbit(word, place.bitwiseAND(WORD_BITS - 1)) == 1
+
+    return F.coalesce(F.filter(F.sequence("_from", "_to"), is_set), F.array().cast("array<date>"))
 
 
 def _total(measure: str) -> Column:
@@ -116,14 +167,17 @@ def _country_monthly(kept: DataFrame) -> DataFrame:
         *_ends(MONTH_DAYS))
 
 
-_WINDOWED = ("country_new_confirmed", "country_new_deaths", "death_rate")
+_SUMS = ("sum_country_new_confirmed", "sum_country_new_deaths", "sum_death_rate", "count_death_rate")
 
 #: Windowed results.
 WINDOWS = {
-    "country_weekly": Kept(("country_code", "country_name", "window_start"), _WINDOWED, WEEK_DAYS, _country_weekly),
-    "continent_weekly": Kept(("continent", "window_start"), (*_WINDOWED, "country_new_recovered", "recovery_rate"),
+    "country_weekly": Kept(("country_code", "country_name", "window_start"),
+                           (*_SUMS, "min_country_new_confirmed", "max_country_new_confirmed"), WEEK_DAYS, _country_weekly),
+    "continent_weekly": Kept(("continent", "window_start"),
+                             (*_SUMS, "sum_country_new_recovered", "sum_recovery_rate", "count_recovery_rate"),
                              WEEK_DAYS, _continent_weekly),
-    "country_monthly": Kept(("country_code", "country_name", "window_start"), _WINDOWED, MONTH_DAYS, _country_monthly),
+    "country_monthly": Kept(("country_code", "country_name", "window_start"),
+                            (*_SUMS, "count_country_new_confirmed", "count_country_new_deaths"), MONTH_DAYS, _country_monthly),
 }
 #: Distinct observations: all columns are keys.
 OBSERVATIONS = {

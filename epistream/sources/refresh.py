@@ -19,7 +19,7 @@ from epistream.operators.parse import parse_feed
 from epistream.operators.partials import OBSERVATIONS, WEEK_DAYS, WINDOWS, Kept, window_start
 from epistream.operators.ranking import top_countries
 from epistream.sources.slices import SLICE, SliceStore
-from epistream.sources.versions import write_version
+from epistream.sources.versions import COMPACT, write_version
 
 EPOCH = dt.date(1970, 1, 1)
 _COUNTERS = {"country_weekly": "country_weeks", "continent_weekly": "continent_weeks", "country_monthly": "country_months"}
@@ -27,21 +27,28 @@ REPORT = ("delivery_date date, messages_loaded long, late_messages long, "
           + ", ".join(f"{c}_added long, {c}_updated long" for c in _COUNTERS.values()))
 
 
-def parsed_once(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
-    """The rated messages of one load with their delivery ``day``, stored so that all results share one parse."""
-    rated = with_rates(parse_feed(messages, keep=("msg_id", "publish_time"))) \
-        .withColumn("day", F.to_date("publish_time")).drop("country_slug", "publish_time", "msg_id")
-    return spark.read.schema(rated.schema).parquet(write_version(rated, f"{root}/parsed"))
+def parsed_once(spark: SparkSession, messages: DataFrame, root: str, results: Mapping[str, Kept]) -> DataFrame:
+    """The rated messages of one load with their delivery ``day``, stored so that all results share one parse.
+
+    Only the columns that the results are made of are kept.
+    """
+    needed = sorted(set().union(*[kept.inputs for kept in results.values()]))
+    rated = with_rates(parse_feed(messages, keep=("publish_time",))).select(*needed, F.to_date("publish_time").alias("day"))
+    return spark.read.schema(rated.schema).parquet(write_version(rated, f"{root}/parsed", options=COMPACT))
 
 
-def merge_load(store: SliceStore, rated: DataFrame, results: Mapping[str, Kept]) -> dict[str, list[str]]:
-    """Merge one load into the slices that its messages belong to; return these slices by result."""
+def merge_load(store: SliceStore, rated: DataFrame, results: Mapping[str, Kept],
+               delivered: tuple[dt.date, dt.date] | None = None) -> dict[str, list[str]]:
+    """Merge one load into the slices that its messages belong to; return these slices by result.
+
+    With the load's first and last delivery day, the rows' delivery days are tracked.
+    """
     kinds = {k.days: k for k in results.values()}
     touched = rated.select(*[k.slice_of(F.col("extracted_timestamp")).alias(str(d)) for d, k in kinds.items()]).distinct()
     rows = touched.collect()  # at most one row for each week and month
     slices = {name: sorted({r[str(kept.days)] for r in rows}) for name, kept in results.items()}
     for name, kept in results.items():
-        store.write(name, kept.merged(store.read(name, kept.schema, slices[name]), rated))
+        store.write(name, kept.merged(store.read(name, kept.schema, slices[name]), rated, delivered), gather=False)
     return slices
 
 
@@ -80,8 +87,8 @@ def refresh_by_day(spark: SparkSession, feed_log: DataFrame, root: str, days_per
         end = min(last, day + dt.timedelta(days_per_load - 1)) + dt.timedelta(1)
         delivered = feed_log.where((F.col("publish_time") >= F.lit(day).cast("timestamp"))
                                    & (F.col("publish_time") < F.lit(end).cast("timestamp")))
-        rated = parsed_once(spark, delivered, root)
-        slices = merge_load(store, rated, WINDOWS)
+        rated = parsed_once(spark, delivered, root, WINDOWS)
+        slices = merge_load(store, rated, WINDOWS, (day, end - dt.timedelta(1)))
         store.write("loads", _load_report(store, rated, slices).withColumn(SLICE, F.lit(str(day))))
         store.commit((end - EPOCH).days - 1)
         day = end
@@ -92,7 +99,8 @@ def refresh_batch(spark: SparkSession, messages: DataFrame, batch_id: int, root:
     """Merge one micro-batch into all five results; a batch that is committed already changes nothing."""
     store = SliceStore(spark, root)
     if store.last is None or batch_id > store.last:
-        merge_load(store, parsed_once(spark, messages, root), WINDOWS | OBSERVATIONS)
+        results = WINDOWS | OBSERVATIONS
+        merge_load(store, parsed_once(spark, messages, root, results), results)
         store.commit(batch_id)
 
 

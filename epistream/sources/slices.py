@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistream.sources.versions import child_folders, latest_version, write_version
+from epistream.sources.versions import COMPACT, child_folders, latest_version, write_version
 
 SLICE = "slice"
 _COMMIT = "table string, slice string, folder string, load long"
@@ -39,10 +39,15 @@ class SliceStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Replace the slices that ``rows`` names in its column ``slice``, once committed."""
+    def write(self, table: str, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the slices that ``rows`` names in its column ``slice``, once committed.
+
+        Rows of a slice are gathered first, so that it has few files. Without ``gather``, they are
+        written where they are, which saves a shuffle of rows that an aggregation just dealt out.
+        """
         folder = f"{self.root}/{table}/load-{uuid.uuid4().hex[:12]}"
-        rows.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(folder)
+        placed = rows.hint("rebalance", SLICE) if gather else rows
+        placed.write.partitionBy(SLICE).options(**COMPACT).parquet(folder)
         for name in child_folders(self.spark, folder, f"{SLICE}="):
             self.folders[table, name.split("=", 1)[1]] = f"{folder}/{name}"
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epistream.operators.lateness import msg_id_range
+from epistream.sources.versions import COMPACT
 from epistream.streaming.job import run_until_drained
 
 
@@ -31,5 +32,5 @@ def replay(log: DataFrame, source: str, start: Callable[[], list[StreamingQuery]
     drained and resume from their checkpoints at the next slice.
     """
     for part in log_slices(log, slices):
-        part.write.mode("append").parquet(source)
+        part.write.mode("append").options(**COMPACT).parquet(source)
         run_until_drained(start())

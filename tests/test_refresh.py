@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from epistream import schemas as S
+from epistream.operators.enrich import with_rates
+from epistream.operators.parse import parse_feed
+from epistream.operators.partials import OBSERVATIONS, WINDOWS
 from epistream.plans import feed_queries as FQ
 from epistream.plans import feed_sql as FSQL
 from epistream.sources import refresh as R
@@ -64,3 +70,16 @@ def test_shared_parse_stream_survives_a_stop(spark, sf0001, tmp_path, monkeypatc
         assert_same_frames(R.result(store, name), query(spark, sf0001))
     R.refresh_batch(spark, log, store.last, root)
     assert SliceStore(spark, root).folders == store.folders
+
+
+@pytest.mark.parametrize("name", [*WINDOWS, *OBSERVATIONS])
+def test_merging_a_load_shuffles_its_rows_once(spark, tmp_path, name):
+    """Aggregating messages by day first, and then with the kept rows, would move them twice."""
+    kept = (WINDOWS | OBSERVATIONS)[name]
+    # A made-up message of the feed.
+    line = b"5,1,2,50,10,20,VN,Somewhere,1,2,5,10,50,20,somewhere,2020-03-05T00:00:00Z"
+    log = spark.createDataFrame([(1, dt.datetime(2020, 3, 6), bytearray(line))], S.FEED_LOG_SCHEMA)
+    rated = with_rates(parse_feed(log, keep=("publish_time",))).withColumn("day", F.to_date("publish_time"))
+    merged = kept.merged(spark.createDataFrame([], kept.schema), rated)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert merged.count() == 1
