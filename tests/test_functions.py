@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from epistream.functions.codec import sole_json_object
 from epistream import schemas as S
 from epistream.functions import codec
 from epistream.functions.parsing import iso_timestamp, lenient_count
@@ -190,3 +191,12 @@ def test_country_rows_in_the_layout_with_totals(spark):
     r = rows[0]
     assert (r.country_total_deaths, r.country_new_confirmed, r.country_total_recovered) == (10, 9, 12)
     assert r.death_rate == Decimal("90.909091") and r.recovery_rate == Decimal("109.090909")
+
+
+def test_a_result_message_is_parsed_once(spark):
+    """The check that a message is one whole JSON object and its fields share one parse."""
+    values = ['{"a": 1}', ' \n{"a": 1} ', '{"a": 1} {"a": 2}', '{"a": 1}, 5', "[1]", "7", '"{"', "", "{", "null", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").repartition(2)
+    read = rows.select("i", F.explode(F.array(sole_json_object(F.col("v")))).alias("j"))
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+    assert sorted(r.i for r in read.where("j is not null").select("i").collect()) == [0, 1]
