@@ -83,3 +83,8 @@ def test_merging_a_load_shuffles_its_rows_once(spark, tmp_path, name):
     merged = kept.merged(spark.createDataFrame([], kept.schema), rated)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert merged.count() == 1
+    # Tracking delivery days costs neither another shuffle nor the slower aggregate for sets.
+    tracked = kept.merged(spark.createDataFrame([], kept.schema), rated, (dt.date(2020, 1, 1), dt.date(2020, 3, 31)))
+    plan = tracked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "ObjectHashAggregate" not in plan
+    assert tracked.first().days == [dt.date(2020, 3, 6)]
