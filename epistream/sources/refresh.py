@@ -7,10 +7,13 @@ The feed's earlier messages are never read again, late ones included.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from epistream.functions.codec import encode_result
 from epistream import schemas as S
@@ -21,12 +24,20 @@ from epistream.operators.ranking import top_countries
 from epistream.sources.slices import SLICE, SliceStore
 from epistream.sources.versions import COMPACT, write_version
 
+T = TypeVar("T")
 EPOCH = dt.date(1970, 1, 1)
+#: Loads whose messages are parsed at the same time.
+PARSED_AT_ONCE = 4
 _COUNTERS = {"country_weekly": "country_weeks", "continent_weekly": "continent_weeks", "country_monthly": "country_months"}
 REPORT = ("delivery_date date, messages_loaded long, late_messages long, "
           + ", ".join(f"{c}_added long, {c}_updated long" for c in _COUNTERS.values()))
 
 
+def _started(spark: SparkSession, pool: ThreadPoolExecutor, work: Callable[..., T], *args: object) -> Future[T]:
+    """Start ``work`` in the pool. Its Spark jobs belong to this thread's job group, so they are cancelled with it."""
+    return pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
 def parsed_once(spark: SparkSession, messages: DataFrame, root: str, results: Mapping[str, Kept]) -> DataFrame:
     """The rated messages of one load with their delivery ``day``, stored so that all results share one parse.
 
@@ -47,8 +58,12 @@ def merge_load(store: SliceStore, rated: DataFrame, results: Mapping[str, Kept],
     touched = rated.select(*[k.slice_of(F.col("extracted_timestamp")).alias(str(d)) for d, k in kinds.items()]).distinct()
     rows = touched.collect()  # at most one row for each week and month
     slices = {name: sorted({r[str(kept.days)] for r in rows}) for name, kept in results.items()}
-    for name, kept in results.items():
-        store.write(name, kept.merged(store.read(name, kept.schema, slices[name]), rated, delivered), gather=False)
+    merged = {name: kept.merged(store.read(name, kept.schema, slices[name]), rated, delivered) for name, kept in results.items()}
+    # The results don't depend on each other, so none waits for the last tasks of another.
+    with ThreadPoolExecutor(len(merged)) as pool:
+        writes = [_started(store.spark, pool, store.write, name, rows, False) for name, rows in merged.items()]
+    for write in writes:
+        write.result()
     return slices
 
 
@@ -83,15 +98,25 @@ def refresh_by_day(spark: SparkSession, feed_log: DataFrame, root: str, days_per
     if first is None:
         return store
     day = first if store.last is None else max(first, EPOCH + dt.timedelta(store.last + 1))
-    while day <= last:
-        end = min(last, day + dt.timedelta(days_per_load - 1)) + dt.timedelta(1)
-        delivered = feed_log.where((F.col("publish_time") >= F.lit(day).cast("timestamp"))
-                                   & (F.col("publish_time") < F.lit(end).cast("timestamp")))
-        rated = parsed_once(spark, delivered, root, WINDOWS)
-        slices = merge_load(store, rated, WINDOWS, (day, end - dt.timedelta(1)))
-        store.write("loads", _load_report(store, rated, slices).withColumn(SLICE, F.lit(str(day))))
-        store.commit((end - EPOCH).days - 1)
-        day = end
+    starts = [day + dt.timedelta(n) for n in range(0, (last - day).days + 1, days_per_load)]
+    loads = [(start, min(last, start + dt.timedelta(days_per_load - 1))) for start in starts]
+
+    def parsed(load: tuple[dt.date, dt.date]) -> DataFrame:
+        start, end = F.lit(load[0]).cast("timestamp"), F.lit(load[1] + dt.timedelta(1)).cast("timestamp")
+        return parsed_once(spark, feed_log.where((F.col("publish_time") >= start) & (F.col("publish_time") < end)), root, WINDOWS)
+
+    # The feed is stored in order of delivery, so a load's messages lie in a few files, too few to
+    # keep a cluster busy. The next loads are therefore parsed while earlier ones are merged.
+    pool = ThreadPoolExecutor(PARSED_AT_ONCE)
+    try:
+        parses = [_started(spark, pool, parsed, load) for load in loads]
+        for load, parse in zip(loads, parses):
+            rated = parse.result()
+            slices = merge_load(store, rated, WINDOWS, load)
+            store.write("loads", _load_report(store, rated, slices).withColumn(SLICE, F.lit(str(load[0]))))
+            store.commit((load[1] - EPOCH).days)
+    finally:
+        pool.shutdown(cancel_futures=True)
     return store
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,31 @@ def test_refresh_of_an_empty_feed(spark, sf0001, tmp_path):
     assert store.last is None and R.result(store, "country_weekly").count() == 0
 
 
+def test_loads_and_results_do_not_wait_for_each_other(spark, tmp_path, monkeypatch):
+    """Two loads are parsed at once, and so are the three results written: one at a time, they would wait in vain."""
+    # Made-up messages of the feed.
+    line = "5,1,2,50,10,20,VN,Somewhere,1,2,5,10,50,20,somewhere,2020-03-0{}T00:00:00Z"
+    log = spark.createDataFrame([(day, dt.datetime(2020, 3, day, 12), bytearray(line.format(day).encode())) for day in (5, 6)],
+                                S.FEED_LOG_SCHEMA)
+    parses, writes = threading.Barrier(2, timeout=60), threading.Barrier(3, timeout=60)
+    parsed_once, write = R.parsed_once, SliceStore.write
+
+    def parse_together(*args):
+        parses.wait()
+        return parsed_once(*args)
+
+    def write_together(store, table, *args):
+        if table in WINDOWS:
+            writes.wait()
+        write(store, table, *args)
+
+    monkeypatch.setattr(R, "parsed_once", parse_together)
+    monkeypatch.setattr(SliceStore, "write", write_together)
+    store = R.refresh_by_day(spark, log, str(tmp_path))
+    loads = store.read("loads", R.REPORT).orderBy("delivery_date").collect()
+    assert [(r.messages_loaded, r.country_weeks_added, r.country_months_updated) for r in loads] == [(1, 1, 0), (1, 0, 1)]
+
+
 def test_shared_parse_stream_survives_a_stop(spark, sf0001, tmp_path, monkeypatch):
     """The second micro-batch fails between its writes and its commit; the restart leaves no trace of that."""
     log, source, root = read_table(spark, sf0001, "feed_log"), f"{tmp_path}/source", f"{tmp_path}/results"
